@@ -56,43 +56,46 @@ def policy_frontier(scored: DataFrame, lgd: float = LGD, ead: float = EAD, by=No
 
 
 def _pair_table(tt: DataFrame, by: list[str], review_approval_rate: float) -> DataFrame:
-    """All grid pairs a < r with A (approved), R (reviewed) and K = floor(R x rho)."""
-    a = tt.select(*by, F.col("i").alias("ia"), F.col("threshold").alias("a"), F.col("n_below").alias("A"),
-                  F.col("bad_below").alias("bad_A"), F.col("el_below").alias("el_A"), "n_total")
-    r = tt.select(*by, F.col("i").alias("ir"), F.col("threshold").alias("r"), F.col("n_below").alias("n_r"),
-                  F.col("bad_below").alias("bad_r"), F.col("el_below").alias("el_r"))
+    """All grid pairs ta < tr with approved (cnt_a), reviewed (cnt_r) and
+    k_rev = floor(cnt_r x review approval rate)."""
+    a = tt.select(*by, F.col("i").alias("ia"), F.col("threshold").alias("ta"), F.col("n_below").alias("cnt_a"),
+                  F.col("bad_below").alias("bad_a"), F.col("el_below").alias("el_a"), "n_total")
+    r = tt.select(*by, F.col("i").alias("ir"), F.col("threshold").alias("tr"), F.col("n_below").alias("below_r"),
+                  F.col("bad_below").alias("bad_below_r"), F.col("el_below").alias("el_below_r"))
     # Grid pairs are a fixed, small set (40 x 39 / 2 per group): broadcast join.
-    pairs = a.join(F.broadcast(r), on=by, how="inner").where(F.col("ia") < F.col("ir"))
-    R = F.col("n_r") - F.col("A")
-    return pairs.select(*by, "a", "r", "A", "bad_A", "el_A", "n_total",
-                        R.alias("R"), (F.col("bad_r") - F.col("bad_A")).alias("bad_R"),
-                        (F.col("el_r") - F.col("el_A")).alias("el_R"),
-                        F.floor(R.cast("double") * F.lit(float(review_approval_rate))).cast("long").alias("K"))
+    joined = a.join(F.broadcast(r), on=by, how="inner") if by else a.crossJoin(F.broadcast(r))
+    pairs = joined.where(F.col("ia") < F.col("ir"))
+    cnt_r = F.col("below_r") - F.col("cnt_a")
+    return pairs.select(*by, "ta", "tr", "cnt_a", "bad_a", "el_a", "n_total",
+                        cnt_r.alias("cnt_r"), (F.col("bad_below_r") - F.col("bad_a")).alias("bad_r"),
+                        (F.col("el_below_r") - F.col("el_a")).alias("el_r"),
+                        F.floor(cnt_r.cast("double") * F.lit(float(review_approval_rate))).cast("long")
+                        .alias("k_rev"))
 
 
 def _evaluate_pairs(pairs: DataFrame, review_cost: float) -> DataFrame:
-    A, R, K = F.col("A"), F.col("R"), F.col("K")
-    approved = (A + K).cast("double")
-    bad_rate_R = F.when(R > 0, F.col("bad_R") / R.cast("double")).otherwise(0.0)
-    mean_el_R = F.when(R > 0, F.col("el_R") / R.cast("double")).otherwise(0.0)
-    return (pairs.where((A + K) > 0)
+    na, nr, k = F.col("cnt_a"), F.col("cnt_r"), F.col("k_rev")
+    approved = (na + k).cast("double")
+    bad_rate_r = F.when(nr > 0, F.col("bad_r") / nr.cast("double")).otherwise(0.0)
+    mean_el_r = F.when(nr > 0, F.col("el_r") / nr.cast("double")).otherwise(0.0)
+    return (pairs.where((na + k) > 0)
             .withColumn("total_approval_rate", approved / F.col("n_total"))
-            .withColumn("portfolio_bad_rate", (F.col("bad_A") + K * bad_rate_R) / approved)
-            .withColumn("operational_review_cost", R * F.lit(float(review_cost)))
-            .withColumn("total_policy_cost", F.col("el_A") + K * mean_el_R + F.col("operational_review_cost")))
+            .withColumn("portfolio_bad_rate", (F.col("bad_a") + k * bad_rate_r) / approved)
+            .withColumn("operational_review_cost", nr * F.lit(float(review_cost)))
+            .withColumn("total_policy_cost", F.col("el_a") + k * mean_el_r + F.col("operational_review_cost")))
 
 
 def _cheapest(cands: DataFrame, by: list[str]) -> DataFrame:
-    order = [F.col("total_policy_cost").asc(), F.col("a").asc(), F.col("r").asc()]
-    out = cands.select(*by, F.col("a").alias("auto_approve_threshold"),
-                       F.col("r").alias("manual_review_threshold"), "total_approval_rate",
+    order = [F.col("total_policy_cost").asc(), F.col("ta").asc(), F.col("tr").asc()]
+    out = cands.select(*by, F.col("ta").alias("auto_approve_threshold"),
+                       F.col("tr").alias("manual_review_threshold"), "total_approval_rate",
                        "portfolio_bad_rate", "total_policy_cost", "operational_review_cost",
-                       F.col("A").alias("auto_approved_count"), F.col("R").alias("manual_reviewed_count"),
-                       "a", "r")
+                       F.col("cnt_a").alias("auto_approved_count"), F.col("cnt_r").alias("manual_reviewed_count"),
+                       "ta", "tr")
     if not by:
-        return out.orderBy(*order).limit(1).drop("a", "r")
+        return out.orderBy(*order).limit(1).drop("ta", "tr")
     w = Window.partitionBy(*by).orderBy(*order)
-    return out.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk", "a", "r")
+    return out.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk", "ta", "tr")
 
 
 def dual_threshold_policy(scored: DataFrame, lgd: float = LGD, ead: float = EAD,
@@ -149,16 +152,16 @@ def fair_dual_threshold_policy(scored: DataFrame, group_columns=None, lgd: float
     gkeys = ["group_column", "group_value"]
     groups = _unpivot_groups(scored, group_columns, keep_null=False)
     gt = threshold_table(groups, gkeys, grid).where(F.col("n_total") >= min_group_size)
-    ga = gt.select(*gkeys, F.col("threshold").alias("a"), F.col("n_below").alias("A_g"), "n_total")
-    gr = gt.select(*gkeys, F.col("threshold").alias("r"), F.col("n_below").alias("nr_g"))
-    gpairs = ga.join(gr, on=gkeys).where(F.col("a") < F.col("r"))
+    ga = gt.select(*gkeys, F.col("threshold").alias("ta"), F.col("n_below").alias("g_below_a"), "n_total")
+    gr = gt.select(*gkeys, F.col("threshold").alias("tr"), F.col("n_below").alias("g_below_r"))
+    gpairs = ga.join(gr, on=gkeys).where(F.col("ta") < F.col("tr"))
     # Candidate pairs are at most 780 rows: broadcast them onto the group pairs.
-    di = (gpairs.join(F.broadcast(feasible.select("a", "r", "total_approval_rate")), on=["a", "r"])
-          .select("a", "r", ((F.col("A_g") + F.lit(float(review_approval_rate)) * (F.col("nr_g") - F.col("A_g")))
-                             / F.col("n_total") / F.greatest(F.col("total_approval_rate"), F.lit(1e-6)))
-                  .alias("di"))
-          .groupBy("a", "r").agg(F.min("di").alias("min_di")))
-    fair = (feasible.join(di, on=["a", "r"], how="left")
+    g_rate = ((F.col("g_below_a") + F.lit(float(review_approval_rate)) * (F.col("g_below_r") - F.col("g_below_a")))
+              / F.col("n_total"))
+    di = (gpairs.join(F.broadcast(feasible.select("ta", "tr", "total_approval_rate")), on=["ta", "tr"])
+          .select("ta", "tr", (g_rate / F.greatest(F.col("total_approval_rate"), F.lit(1e-6))).alias("di"))
+          .groupBy("ta", "tr").agg(F.min("di").alias("min_di")))
+    fair = (feasible.join(di, on=["ta", "tr"], how="left")
             .where(F.col("min_di").isNull() | (F.col("min_di") >= min_disparate_impact)))
     return _cheapest(fair, [])
 
@@ -207,24 +210,24 @@ def lgd_sensitivity(scored: DataFrame, lgd_assumptions=LGD_ASSUMPTIONS, ead: flo
 
 def policy_bands(scored: DataFrame, policy: DataFrame) -> DataFrame:
     """The three tiers of a chosen (approve, review) policy with size and default rate."""
-    pol = policy.select(F.col("auto_approve_threshold").alias("a"), F.col("manual_review_threshold").alias("r"))
+    pol = policy.select(F.col("auto_approve_threshold").alias("ta"), F.col("manual_review_threshold").alias("tr"))
     p = F.col("p")
-    tier = (F.when(p < F.col("a"), F.lit(0)).when(p < F.col("r"), F.lit(1)).otherwise(F.lit(2)))
+    tier = (F.when(p < F.col("ta"), F.lit(0)).when(p < F.col("tr"), F.lit(1)).otherwise(F.lit(2)))
     # The policy is a single row, so this is a broadcast cross join.
-    counts = (scored.crossJoin(F.broadcast(pol)).groupBy("a", "r")
+    counts = (scored.crossJoin(F.broadcast(pol)).groupBy("ta", "tr")
               .agg(*[F.count_if(tier == k).alias(f"n{k}") for k in range(3)],
                    *[F.sum(F.when(tier == k, F.col("y"))).alias(f"b{k}") for k in range(3)],
                    F.count("*").alias("n")))
     bands = F.array(
-        F.struct(F.lit("AUTO_APPROVE").alias("tier"), F.lit(0.0).alias("lower_pd"), F.col("a").alias("upper_pd"),
-                 F.col("n0").alias("c"), F.col("b0").alias("b")),
-        F.struct(F.lit("MANUAL_REVIEW").alias("tier"), F.col("a").alias("lower_pd"), F.col("r").alias("upper_pd"),
-                 F.col("n1").alias("c"), F.col("b1").alias("b")),
-        F.struct(F.lit("AUTO_DECLINE").alias("tier"), F.col("r").alias("lower_pd"), F.lit(1.0).alias("upper_pd"),
-                 F.col("n2").alias("c"), F.col("b2").alias("b")))
+        F.struct(F.lit("AUTO_APPROVE").alias("tier"), F.lit(0.0).alias("lower_pd"), F.col("ta").alias("upper_pd"),
+                 F.col("n0").alias("cnt"), F.col("b0").alias("bad")),
+        F.struct(F.lit("MANUAL_REVIEW").alias("tier"), F.col("ta").alias("lower_pd"), F.col("tr").alias("upper_pd"),
+                 F.col("n1").alias("cnt"), F.col("b1").alias("bad")),
+        F.struct(F.lit("AUTO_DECLINE").alias("tier"), F.col("tr").alias("lower_pd"), F.lit(1.0).alias("upper_pd"),
+                 F.col("n2").alias("cnt"), F.col("b2").alias("bad")))
     # An empty scored table still yields the three bands when a policy exists.
-    full = pol.join(counts, on=["a", "r"], how="left").na.fill(0, ["n", "n0", "n1", "n2"])
+    full = pol.join(counts, on=["ta", "tr"], how="left").na.fill(0, ["n", "n0", "n1", "n2"])
     return full.select("n", F.inline(bands)).select(
-        "tier", "lower_pd", "upper_pd", F.col("c").cast("long").alias("applicant_count"),
-        F.when(F.col("c") > 0, F.col("b") / F.col("c").cast("double")).alias("default_rate"),
-        F.when(F.col("n") > 0, F.col("c") / F.col("n").cast("double")).otherwise(0.0).alias("share"))
+        "tier", "lower_pd", "upper_pd", F.col("cnt").cast("long").alias("applicant_count"),
+        F.when(F.col("cnt") > 0, F.col("bad") / F.col("cnt").cast("double")).alias("default_rate"),
+        F.when(F.col("n") > 0, F.col("cnt") / F.col("n").cast("double")).otherwise(0.0).alias("share"))
