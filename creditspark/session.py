@@ -61,6 +61,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once for several consumers.
+
+    With a shared checkpoint folder configured, the data are written there and
+    the lineage is cut (a lost executor cannot force a recomputation from the
+    raw tables); otherwise the rows are persisted in memory and on disk.
+    """
+    spark = df.sparkSession
+    if spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir():
+        return cut_lineage(df)
+    from pyspark import StorageLevel
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     spark = df.sparkSession
