@@ -115,3 +115,55 @@ def modeling_splits(spark: SparkSession, data_dir: str, seed: int = SP.SEED, row
 
 def build_modeling_splits_job(spark, data_dir):
     return modeling_splits(spark, data_dir)
+
+
+# ------------------------------------------------------------ drift and intake
+
+def _drift_input(df: DataFrame) -> DataFrame:
+    from creditspark.functions.arith import EMPLOYMENT_SENTINEL
+    if "DAYS_EMPLOYED" in df.columns:
+        df = df.withColumn("DAYS_EMPLOYED", F.when(F.col("DAYS_EMPLOYED") != EMPLOYMENT_SENTINEL,
+                                                   F.col("DAYS_EMPLOYED")))
+    return df
+
+
+def drift_bins_job(spark, data_dir):
+    """Drift bin edges of each numeric application column, fixed on the labelled table."""
+    from creditspark.operators import monitoring as MO
+    ref = MO.to_long(_drift_input(_train(spark, data_dir)), MO.DRIFT_COLUMNS)
+    return MO.drift_edges(ref, ["feature"])
+
+
+def drift_report_job(spark, data_dir):
+    """PSI of every numeric application column, labelled (reference) against unlabelled."""
+    from creditspark.operators import monitoring as MO
+    return MO.drift_report(_drift_input(_train(spark, data_dir)), _drift_input(_test(spark, data_dir)))
+
+
+def normalize_intake_job(spark, data_dir):
+    from creditspark.operators.intake import normalize_intake
+    return normalize_intake(read_table(spark, data_dir, "intake_forms"))
+
+
+def parse_decision_requests_job(spark, data_dir):
+    from creditspark.sources.requests import parse_requests
+    return parse_requests(read_table(spark, data_dir, "decision_requests"))
+
+
+def frame_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling frame's feature column names (id, label and origin flag excluded)."""
+    frame = modeling_frame(spark, data_dir)
+    names = [c for c in frame.columns if c not in ("SK_ID_CURR", "TARGET", FE.ORIGIN_FLAG)]
+    return spark.createDataFrame([(n,) for n in names], "feature string")
+
+
+def reason_by_keyword_job(spark, data_dir):
+    from creditspark.functions.reasons import reason_by_keyword
+    names = frame_feature_names(spark, data_dir)
+    return names.select("feature", reason_by_keyword(F.col("feature")).alias("reason"))
+
+
+def reason_by_mapper_job(spark, data_dir):
+    from creditspark.functions.reasons import reason_by_mapper
+    names = frame_feature_names(spark, data_dir)
+    return names.select("feature", reason_by_mapper(F.col("feature")).alias("reason"))

@@ -202,3 +202,47 @@ def reason_code_frequency_report(spark, data_dir):
 
 def validate_decision_log_report(spark, data_dir):
     return dl.validate_decisions(_log(spark, data_dir))
+
+
+# ------------------------------------------------------------------ monitoring
+
+def population_stability_report(spark, data_dir, cut: str = "2025-07-01 00:00:00"):
+    """Champion score PSI: decisions before ``cut`` (UTC) against the rest."""
+    from creditspark.operators import monitoring as MO
+    d = dl.valid_scores(_log(spark, data_dir).where(F.col("model_key") == CHAMPION), ["decided_at"])
+    side = F.when(F.col("decided_at") < F.to_timestamp(F.lit(cut)), "ref").otherwise("cur")
+    x = d.select(F.lit(1).alias("_g"), side.alias("side"), F.col("pd_score").alias("x"))
+    ref, cur = x.where("side = 'ref'"), x.where("side = 'cur'")
+    edges = MO.drift_edges(ref, ["_g"])
+    out = MO.psi(ref, cur, edges, ["_g"], ["_g"])
+    return out.select("reference_rows", "current_rows", "psi")
+
+
+def monthly_score_drift_report(spark, data_dir):
+    """Per model and UTC month: volume, mean PD and PSI against the model's first month."""
+    from creditspark.operators import monitoring as MO
+    d = dl.valid_scores(_log(spark, data_dir), ["decided_at"]).select(
+        "model_key", F.date_format("decided_at", "yyyy-MM").alias("month"), F.col("pd_score").alias("x"))
+    first = d.groupBy("model_key").agg(F.min("month").alias("month"))
+    ref = d.join(F.broadcast(first), on=["model_key", "month"]).select("model_key", "x")
+    edges = MO.drift_edges(ref, ["model_key"])
+    drift = MO.psi(ref, d, edges, ["model_key", "month"], ["model_key"])
+    level = d.groupBy("model_key", "month").agg(F.count("*").alias("n"), F.avg("x").alias("mean_pd"))
+    return level.join(drift.select("model_key", "month", "psi"), on=["model_key", "month"], how="left") \
+        .select("model_key", "month", "n", "mean_pd", "psi")
+
+
+def segment_report_job(spark, data_dir, min_segment_size: int = 1000):
+    from creditspark.operators import monitoring as MO
+    s = scored(spark, data_dir, extra_columns=MO.SEGMENT_COLUMNS)
+    return MO.segment_report(s, _optimal_thresholds(s), min_segment_size=min_segment_size)
+
+
+def bootstrap_intervals_report(spark, data_dir, n_boot: int = 300, seed: int = 42):
+    from creditspark.operators import monitoring as MO
+    return MO.bootstrap_intervals(scored(spark, data_dir), n_boot=n_boot, seed=seed)
+
+
+def approx_score_quantiles_report(spark, data_dir):
+    from creditspark.operators import monitoring as MO
+    return MO.approx_score_quantiles(scored(spark, data_dir))
