@@ -83,4 +83,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    # Cache while checkpointing so the rows are computed once, not once for
+    # the action and again for the checkpoint write.
+    from pyspark import StorageLevel
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
