@@ -95,7 +95,7 @@ def rank_metrics(st: DataFrame, by: list[str]) -> DataFrame:
         .alias("average_precision"),
         F.when(both, F.max(F.struct(ks.alias("ks"), F.col("p").alias("t")))).alias("_ks"),
     ).select(*by, "positives", "negatives", "roc_auc", "average_precision",
-             F.greatest(F.col("_ks.ks"), F.lit(0.0)).alias("ks_statistic"),
+             F.when(F.col("_ks").isNotNull(), F.greatest(F.col("_ks.ks"), F.lit(0.0))).alias("ks_statistic"),
              F.col("_ks.t").alias("ks_threshold"))
 
 
