@@ -103,9 +103,12 @@ def verify_bundle(spark: SparkSession, path: str, expected_version: str = BUNDLE
         raise BundleError(f"bundle version {manifest.get('version')!r} != expected {expected_version!r}")
     listed = spark.createDataFrame(sorted(manifest["files"].items()), "file string, md5 string")
     actual = checksums(spark, path)
-    bad = (listed.join(actual.withColumnRenamed("md5", "actual"), on="file", how="full_outer")
-           .where(F.col("md5").isNull() | F.col("actual").isNull() | (F.col("md5") != F.col("actual")))
-           .select("file").limit(20).collect())
+    try:
+        bad = (listed.join(actual.withColumnRenamed("md5", "actual"), on="file", how="full_outer")
+               .where(F.col("md5").isNull() | F.col("actual").isNull() | (F.col("md5") != F.col("actual")))
+               .select("file").limit(20).collect())
+    except Exception as exc:  # the file system refused a corrupted file
+        raise BundleError(f"bundle {path} has unreadable or corrupted files") from exc
     if bad:
         raise BundleError(f"bundle checksum mismatch or missing/extra files: {[r[0] for r in bad]}")
     present = {f.split("/")[0] for f in manifest["files"]}
