@@ -27,31 +27,39 @@ from pyspark.sql import functions as F
 from creditspark.functions.grids import count_at_or_below, grid_array
 
 DEFAULT_RANGES = 64
+SCORE_RANGES = 4096  # equal-width buckets of a probability for score running sums
 
 
 def running_totals(df: DataFrame, by: list[str], order_cols: list[str], values: list[str], *,
-                   descending: bool = True, n_ranges: int = DEFAULT_RANGES,
+                   descending: bool = True, n_ranges: int = DEFAULT_RANGES, range_expr: Column | None = None,
                    prefix: str = "cum_") -> DataFrame:
     """Add ``{prefix}{v}``: the inclusive running sum of each value column within
     ``by`` groups, in the order of ``order_cols`` (descending or ascending).
 
-    ``(by, order_cols)`` must identify rows; aggregate ties first.
+    ``(by, order_cols)`` must identify rows; aggregate ties first.  Rows are
+    cut into ranges of the leading order column: by ``range_expr`` when the
+    caller knows an order-preserving bucketing (fine equal-width buckets of a
+    probability, the top bits of a uniform hash), otherwise by approximate
+    quantile edges from one extra aggregate.
     """
     by = list(by)
     lead = order_cols[0]
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    edges = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000).alias("_edges"))
-    x = F.col(lead).cast("double")
-    ranged = (df.crossJoin(F.broadcast(edges))
-              .withColumn("_rng", F.coalesce(F.size(F.filter(F.col("_edges"), lambda e: e < x)), F.lit(0)))
-              .drop("_edges"))
-    # Range sums, then the sum of all earlier ranges (groups x n_ranges rows).
+    if range_expr is not None:
+        ranged = df.withColumn("_rng", range_expr)
+    else:
+        probs = [i / n_ranges for i in range(1, n_ranges)]
+        edges = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000).alias("_edges"))
+        x = F.col(lead).cast("double")
+        ranged = (df.crossJoin(F.broadcast(edges))
+                  .withColumn("_rng", F.coalesce(F.size(F.filter(F.col("_edges"), lambda e: e < x)), F.lit(0)))
+                  .drop("_edges"))
+    # Range sums, then the sum of all earlier ranges (at most groups x ranges rows).
     range_sums = ranged.groupBy(*by, "_rng").agg(*[F.sum(v).alias(v) for v in values])
     rng_order = F.col("_rng").desc() if descending else F.col("_rng").asc()
     w_prev = Window.partitionBy(*by).orderBy(rng_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_sums.select(
         *by, "_rng", *[F.coalesce(F.sum(v).over(w_prev), F.lit(0)).alias(f"_off_{v}") for v in values])
-    joined = ranged.join(F.broadcast(offsets), on=[*by, "_rng"], how="inner")
+    joined = ranged.join(offsets, on=[*by, "_rng"], how="inner")
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     w_in = Window.partitionBy(*by, "_rng").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     keep = [c for c in df.columns]
@@ -72,7 +80,9 @@ def score_table(scored: DataFrame, by: list[str], p: str = "p", y: str = "y",
            .agg(F.sum(w * yy).alias("pos"), F.sum(w * (F.lit(1) - yy)).alias("neg")))
     if weight is not None:
         agg = agg.where((F.col("pos") + F.col("neg")) > 0)
-    run = running_totals(agg, by, ["p"], ["pos", "neg"], descending=True, n_ranges=n_ranges)
+    # Scores are probabilities: fine equal-width buckets preserve their order.
+    run = running_totals(agg, by, ["p"], ["pos", "neg"], descending=True,
+                         range_expr=F.floor(F.col("p") * SCORE_RANGES).cast("long"))
     totals = agg.groupBy(*by).agg(F.sum("pos").alias("tot_pos"), F.sum("neg").alias("tot_neg"))
     return (run.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
             .join(F.broadcast(totals), on=by, how="inner"))

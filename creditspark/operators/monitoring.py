@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditspark.functions.arith import rate
@@ -63,18 +63,22 @@ def psi(ref: DataFrame, cur: DataFrame, edges: DataFrame, by: list[str], edge_by
 
     ``ref`` and ``edges`` are keyed by ``edge_by`` (a subset of ``by``); shares
     are bin counts over each side's non-null total (over max(total, 1)),
-    floored at ``eps`` and not renormalised.
+    floored at ``eps`` and not renormalised.  When ``by == edge_by`` every
+    group with reference values gets a row, even with no current values.
     """
     e = F.broadcast(edges)
     rc = (ref.where(F.col(value).isNotNull()).join(e, on=edge_by).withColumn("bin", _bin_index(value))
           .groupBy(*edge_by, "bin").agg(F.count("*").alias("rn")))
     cc = (cur.where(F.col(value).isNotNull()).join(e, on=edge_by).withColumn("bin", _bin_index(value))
           .groupBy(*by, "bin").agg(F.count("*").alias("cn")))
-    groups = cc.select(*by).distinct()
-    rexp = groups.join(rc, on=edge_by, how="inner")
+    if list(by) == list(edge_by):
+        rexp = rc
+    else:
+        rexp = cc.select(*by).distinct().join(rc, on=edge_by, how="inner")
     both = rexp.join(cc, on=[*by, "bin"], how="full_outer").na.fill(0, ["rn", "cn"])
-    tot = both.groupBy(*by).agg(F.sum("rn").alias("reference_rows"), F.sum("cn").alias("current_rows"))
-    sh = both.join(tot, on=by)
+    w = Window.partitionBy(*by)
+    sh = (both.withColumn("reference_rows", F.sum("rn").over(w))
+          .withColumn("current_rows", F.sum("cn").over(w)))
     r = F.greatest(F.col("rn") / F.greatest(F.col("reference_rows"), F.lit(1)), F.lit(eps))
     c = F.greatest(F.col("cn") / F.greatest(F.col("current_rows"), F.lit(1)), F.lit(eps))
     return sh.groupBy(*by).agg(F.first("reference_rows").alias("reference_rows"),
@@ -83,27 +87,12 @@ def psi(ref: DataFrame, cur: DataFrame, edges: DataFrame, by: list[str], edge_by
 
 
 def drift_report(ref: DataFrame, cur: DataFrame, columns: list[str] = DRIFT_COLUMNS) -> DataFrame:
-    """PSI of every numeric column between a reference and a current table."""
+    """PSI of every numeric column between a reference and a current table;
+    one row per column with reference values."""
     rl = to_long(ref, columns)
     cl = to_long(cur, [c for c in columns if c in ref.columns])
     edges = drift_edges(rl, ["feature"])
-    out = psi(rl, cl, edges, ["feature"], ["feature"])
-    # Columns whose current side is empty still get a value (all current shares eps).
-    feats = edges.select("feature")
-    missing = feats.join(out.select("feature"), on="feature", how="left_anti")
-    return out.unionByName(_ref_only_psi(rl.join(missing, on="feature"), edges, eps=PSI_EPS)) \
-        .select("feature", "psi")
-
-
-def _ref_only_psi(ref: DataFrame, edges: DataFrame, eps: float) -> DataFrame:
-    """PSI when the current side has no values: every current share is eps."""
-    rc = (ref.join(F.broadcast(edges), on="feature").withColumn("bin", _bin_index("x"))
-          .groupBy("feature", "bin").agg(F.count("*").alias("rn")))
-    tot = rc.groupBy("feature").agg(F.sum("rn").alias("reference_rows"))
-    r = F.greatest(F.col("rn") / F.col("reference_rows"), F.lit(eps))
-    return (rc.join(tot, on="feature").groupBy("feature")
-            .agg(F.first("reference_rows").alias("reference_rows"), F.lit(0).cast("long").alias("current_rows"),
-                 F.sum((F.lit(eps) - r) * F.ln(F.lit(eps) / r)).alias("psi")))
+    return psi(rl, cl, edges, ["feature"], ["feature"]).select("feature", "psi")
 
 
 # ----------------------------------------------------------------- segments

@@ -26,7 +26,9 @@ SEED = 42
 def _ranked(df: DataFrame, by: list[str], seed: int, key: str) -> DataFrame:
     """Add ``_rank`` (1-based) within ``by`` groups by (seeded hash, key)."""
     h = df.withColumn("_h", seeded_hash(seed, key)).withColumn("_one", F.lit(1).cast("long"))
-    r = running_totals(h, by, ["_h", key], ["_one"], descending=False)
+    # The hash is uniform, so its top bits are evenly filled, order-preserving ranges.
+    r = running_totals(h, by, ["_h", key], ["_one"], descending=False,
+                       range_expr=F.shiftright(F.col("_h"), 52))
     return r.withColumnRenamed("cum__one", "_rank").drop("_h", "_one")
 
 
