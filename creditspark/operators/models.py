@@ -121,9 +121,13 @@ class FittedModel:
 
 
 def fit_model(train: DataFrame, model_key: str = "champion", params: dict | None = None,
-              seeds=(42,), key: str = KEY) -> FittedModel:
-    """Fit preprocessing on ``train`` (labelled rows only) and one model per seed."""
-    pre = PP.fit_preprocessor(train)
+              seeds=(42,), key: str = KEY, preprocessor: PP.Preprocessor | None = None) -> FittedModel:
+    """Fit preprocessing on ``train`` (labelled rows only) and one model per seed.
+
+    A preprocessor already fitted on the same rows can be passed to share it
+    between models.
+    """
+    pre = preprocessor or PP.fit_preprocessor(train)
     rows = with_class_weights(train.withColumn(LABEL, F.col(LABEL).cast("int")))
     x = pre.transform(rows, keep=[key, LABEL, WEIGHT])
     x = stable_layout(x.withColumn(LABEL, F.col(LABEL).cast("double")), key).persist()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from creditspark.operators import features as FE
 from creditspark.operators import metrics as M
 from creditspark.operators import models as MD
+from creditspark.operators import preprocess as PP
 from creditspark.operators.splits import stratified_folds, stratified_row_cap
 from creditspark.plans import applicants
 from creditspark.session import materialize
@@ -86,8 +87,10 @@ def compare(spark, data_dir, champion_params=None, seeds=(42,)) -> Comparison:
     """Train the baseline and the champion on 'train', score 'valid' and 'oot'."""
     dev = development_data(spark, data_dir)
     train, valid, oot = dev.part("train"), dev.part("valid"), dev.part("oot")
-    fitted = {"baseline": MD.fit_model(train, "baseline"),
-              "champion": MD.fit_model(train, "champion", champion_params or QUICK_CHAMPION, seeds)}
+    pre = PP.fit_preprocessor(train)
+    fitted = {"baseline": MD.fit_model(train, "baseline", preprocessor=pre),
+              "champion": MD.fit_model(train, "champion", champion_params or QUICK_CHAMPION, seeds,
+                                       preprocessor=pre)}
     vs = [scored_frame(m.score(valid), k) for k, m in fitted.items()]
     os_ = [scored_frame(m.score(oot), k) for k, m in fitted.items()]
     valid_scores = materialize(vs[0].unionByName(vs[1]))
