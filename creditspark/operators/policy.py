@@ -55,20 +55,29 @@ def policy_frontier(scored: DataFrame, lgd: float = LGD, ead: float = EAD, by=No
                     (F.col("bad_below") * F.lit(float(lgd)) * F.lit(float(ead))).alias("actual_portfolio_loss")))
 
 
+def _grid_pairs(tt: DataFrame, by: list[str], fields: list[str]) -> DataFrame:
+    """All grid pairs (a, r) with a < r within each group, as structs ``a`` and ``r``.
+
+    The group's grid entries are gathered into one small array (40 entries)
+    and paired inside it, so the threshold table is computed once rather than
+    once per side of a self-join.
+    """
+    g = tt.groupBy(*by).agg(F.collect_list(F.struct("i", *fields)).alias("_g"))
+    firsts = g.select(*by, F.explode("_g").alias("a"), "_g")
+    return firsts.select(*by, "a", F.explode(F.filter("_g", lambda r: r["i"] > F.col("a")["i"])).alias("r"))
+
+
 def _pair_table(tt: DataFrame, by: list[str], review_approval_rate: float) -> DataFrame:
     """All grid pairs ta < tr with approved (cnt_a), reviewed (cnt_r) and
     k_rev = floor(cnt_r x review approval rate)."""
-    a = tt.select(*by, F.col("i").alias("ia"), F.col("threshold").alias("ta"), F.col("n_below").alias("cnt_a"),
-                  F.col("bad_below").alias("bad_a"), F.col("el_below").alias("el_a"), "n_total")
-    r = tt.select(*by, F.col("i").alias("ir"), F.col("threshold").alias("tr"), F.col("n_below").alias("below_r"),
-                  F.col("bad_below").alias("bad_below_r"), F.col("el_below").alias("el_below_r"))
-    # Grid pairs are a fixed, small set (40 x 39 / 2 per group): broadcast join.
-    joined = a.join(F.broadcast(r), on=by, how="inner") if by else a.crossJoin(F.broadcast(r))
-    pairs = joined.where(F.col("ia") < F.col("ir"))
-    cnt_r = F.col("below_r") - F.col("cnt_a")
-    return pairs.select(*by, "ta", "tr", "cnt_a", "bad_a", "el_a", "n_total",
-                        cnt_r.alias("cnt_r"), (F.col("bad_below_r") - F.col("bad_a")).alias("bad_r"),
-                        (F.col("el_below_r") - F.col("el_a")).alias("el_r"),
+    pairs = _grid_pairs(tt, by, ["threshold", "n_below", "bad_below", "el_below", "n_total"])
+    a, r = F.col("a"), F.col("r")
+    cnt_r = r["n_below"] - a["n_below"]
+    return pairs.select(*by, a["threshold"].alias("ta"), r["threshold"].alias("tr"),
+                        a["n_below"].alias("cnt_a"), a["bad_below"].alias("bad_a"), a["el_below"].alias("el_a"),
+                        a["n_total"].alias("n_total"), cnt_r.alias("cnt_r"),
+                        (r["bad_below"] - a["bad_below"]).alias("bad_r"),
+                        (r["el_below"] - a["el_below"]).alias("el_r"),
                         F.floor(cnt_r.cast("double") * F.lit(float(review_approval_rate))).cast("long")
                         .alias("k_rev"))
 
@@ -152,9 +161,9 @@ def fair_dual_threshold_policy(scored: DataFrame, group_columns=None, lgd: float
     gkeys = ["group_column", "group_value"]
     groups = _unpivot_groups(scored, group_columns, keep_null=False)
     gt = threshold_table(groups, gkeys, grid).where(F.col("n_total") >= min_group_size)
-    ga = gt.select(*gkeys, F.col("threshold").alias("ta"), F.col("n_below").alias("g_below_a"), "n_total")
-    gr = gt.select(*gkeys, F.col("threshold").alias("tr"), F.col("n_below").alias("g_below_r"))
-    gpairs = ga.join(gr, on=gkeys).where(F.col("ta") < F.col("tr"))
+    gpairs = _grid_pairs(gt, gkeys, ["threshold", "n_below", "n_total"]).select(
+        *gkeys, F.col("a.threshold").alias("ta"), F.col("r.threshold").alias("tr"),
+        F.col("a.n_below").alias("g_below_a"), F.col("r.n_below").alias("g_below_r"), F.col("a.n_total").alias("n_total"))
     # Candidate pairs are at most 780 rows: broadcast them onto the group pairs.
     g_rate = ((F.col("g_below_a") + F.lit(float(review_approval_rate)) * (F.col("g_below_r") - F.col("g_below_a")))
               / F.col("n_total"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditspark.operators import decision_log as dl
 from creditspark.operators import metrics as M
 from creditspark.operators import policy as P
+from creditspark.session import reuse
 from creditspark.sources.tables import read_table
 
 CHAMPION = "champion"
@@ -26,8 +27,9 @@ def _apps(spark, data_dir):
 
 
 def scored(spark: SparkSession, data_dir: str, model_keys=None, extra_columns=None) -> DataFrame:
-    return dl.scored_rows(_log(spark, data_dir), _apps(spark, data_dir), model_keys=model_keys,
-                          extra_columns=extra_columns)
+    """Scored rows, shared by every metric a job computes from them."""
+    return reuse(dl.scored_rows(_log(spark, data_dir), _apps(spark, data_dir), model_keys=model_keys,
+                                extra_columns=extra_columns))
 
 
 def champion_scores(spark, data_dir, extra_columns=None) -> DataFrame:

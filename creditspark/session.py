@@ -61,6 +61,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Mark ``df`` as shared by several branches of one plan (lazy cache).
+
+    Without it, every branch that reads ``df`` re-runs its whole lineage --
+    scans, joins and shuffles included.  The first branch to run fills the
+    cache (memory, spilling to disk); the others read it.  Used for reduced
+    tables (per-score or per-value counts) and projected scored rows.
+    """
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once for several consumers.
 
