@@ -48,10 +48,13 @@ def running_totals(df: DataFrame, by: list[str], order_cols: list[str], values:
     if range_expr is not None:
         ranged = df.withColumn("_rng", range_expr)
     else:
+        # Edges per group, so groups on different scales are each split evenly;
+        # one small row per group (bounded by the group count), broadcast.
         probs = [i / n_ranges for i in range(1, n_ranges)]
-        edges = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000).alias("_edges"))
+        edges = df.groupBy(*by).agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000).alias("_edges"))
         x = F.col(lead).cast("double")
-        ranged = (df.crossJoin(F.broadcast(edges))
+        with_edges = df.join(F.broadcast(edges), on=by, how="inner") if by else df.crossJoin(F.broadcast(edges))
+        ranged = (with_edges
                   .withColumn("_rng", F.coalesce(F.size(F.filter(F.col("_edges"), lambda e: e < x)), F.lit(0)))
                   .drop("_edges"))
     # Range sums, then the sum of all earlier ranges (at most groups x ranges rows).
