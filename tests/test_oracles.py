@@ -59,6 +59,7 @@ JOBS = {
     "drift_bins": applicants.drift_bins_job,
     "drift_report": applicants.drift_report_job,
     "normalize_intake": applicants.normalize_intake_job,
+    "parse_decision_requests": applicants.parse_decision_requests_job,
     "impute_median": explanations.impute_median_job,
     "impute_mode": explanations.impute_mode_job,
     "one_hot_encode": explanations.one_hot_encode_job,
@@ -76,6 +77,8 @@ def norm(v):
         return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     return v
 
 
