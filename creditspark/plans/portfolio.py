@@ -202,8 +202,18 @@ def reason_code_frequency_report(spark, data_dir):
     return dl.reason_code_frequency(_log(spark, data_dir))
 
 
-def validate_decision_log_report(spark, data_dir):
-    return dl.validate_decisions(_log(spark, data_dir))
+def validate_decision_log_report(spark, data_dir, output_dir: str | None = None):
+    """Check every served decision against the response contract; valid rows go
+    to ``{output_dir}/accepted`` and the rest, with their violations, to
+    ``{output_dir}/quarantine``."""
+    from creditspark.session import materialize, scratch_path
+    out = (output_dir or scratch_path(spark, "decision-log-validation")).rstrip("/")
+    log = _log(spark, data_dir)
+    checked = materialize(log.withColumn("violations", dl.violations_expr())
+                          .withColumn("is_valid", F.size("violations") == 0))
+    checked.where("is_valid").drop("violations", "is_valid").write.mode("overwrite").parquet(f"{out}/accepted")
+    checked.where(~F.col("is_valid")).drop("is_valid").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return checked.select("request_id", "model_key", "pd_score", "decision_tier", "violations", "is_valid")
 
 
 # ------------------------------------------------------------------ monitoring

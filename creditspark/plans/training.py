@@ -19,6 +19,7 @@ from creditspark.operators import preprocess as PP
 from creditspark.operators.splits import stratified_folds, stratified_row_cap
 from creditspark.plans import applicants
 from creditspark.session import materialize
+from creditspark.sources.bundle import write_text
 
 # Model sizes for quick end-to-end runs (the learners' full defaults are in
 # creditspark.operators.models).  Used by the registered jobs so a whole
@@ -83,14 +84,21 @@ class Comparison:
     models: dict
 
 
-def compare(spark, data_dir, champion_params=None, seeds=(42,)) -> Comparison:
-    """Train the baseline and the champion on 'train', score 'valid' and 'oot'."""
+def compare(spark, data_dir, champion_params=None, seeds=(42,), model_dir: str | None = None) -> Comparison:
+    """Train the baseline and the champion on 'train', score 'valid' and 'oot';
+    both fitted models are stored under ``model_dir``."""
+    from creditspark.session import scratch_path
     dev = development_data(spark, data_dir)
     train, valid, oot = dev.part("train"), dev.part("valid"), dev.part("oot")
     pre = PP.fit_preprocessor(train)
     fitted = {"baseline": MD.fit_model(train, "baseline", preprocessor=pre),
               "champion": MD.fit_model(train, "champion", champion_params or QUICK_CHAMPION, seeds,
                                        preprocessor=pre)}
+    store = (model_dir or scratch_path(spark, "compared-models")).rstrip("/")
+    for k, m in fitted.items():
+        write_text(spark, f"{store}/{k}/preprocessor", m.preprocessor.to_json())
+        for i, member in enumerate(m.members):
+            member.write().overwrite().save(f"{store}/{k}/member_{i}")
     vs = [scored_frame(m.score(valid), k) for k, m in fitted.items()]
     os_ = [scored_frame(m.score(oot), k) for k, m in fitted.items()]
     valid_scores = materialize(vs[0].unionByName(vs[1]))

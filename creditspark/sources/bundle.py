@@ -41,11 +41,11 @@ class Bundle:
     policy: dict[str, float] = field(default_factory=dict)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r[0] for r in spark.read.text(path).collect())
 
 
@@ -70,25 +70,25 @@ def save_bundle(spark: SparkSession, path: str, model: FittedModel, explainer: T
                 version: str = BUNDLE_VERSION) -> str:
     """Write the bundle folder and its manifest; returns ``path``."""
     path = path.rstrip("/")
-    _write_text(spark, f"{path}/preprocessor", model.preprocessor.to_json())
+    write_text(spark, f"{path}/preprocessor", model.preprocessor.to_json())
     for i, m in enumerate(model.members):
         m.write().overwrite().save(f"{path}/model/member_{i}")
     meta = {"model_key": model.model_key, "members": len(model.members), "params": model.params}
-    _write_text(spark, f"{path}/model_meta", json.dumps(meta))
+    write_text(spark, f"{path}/model_meta", json.dumps(meta))
     if explainer is not None:
         spark.createDataFrame(_explainer_rows(explainer),
                               "node int, left int, right int, feature int, threshold double, value double, "
                               "cover double").coalesce(1).write.mode("overwrite").parquet(f"{path}/explainer/nodes")
-        _write_text(spark, f"{path}/explainer/meta", json.dumps(
+        write_text(spark, f"{path}/explainer/meta", json.dumps(
             {"roots": [int(r) for r in explainer.roots], "n_features": explainer.n_features,
              "output": explainer.output}))
     else:
-        _write_text(spark, f"{path}/explainer/meta", json.dumps({"roots": []}))
-    _write_text(spark, f"{path}/reason_mapper", json.dumps(list(reason_mapper.items())))
-    _write_text(spark, f"{path}/policy", json.dumps(policy or {}))
+        write_text(spark, f"{path}/explainer/meta", json.dumps({"roots": []}))
+    write_text(spark, f"{path}/reason_mapper", json.dumps(list(reason_mapper.items())))
+    write_text(spark, f"{path}/policy", json.dumps(policy or {}))
     sums = checksums(spark, path).collect()
     manifest = {"version": version, "files": {r["file"]: r["md5"] for r in sums}}
-    _write_text(spark, f"{path}/manifest", json.dumps(manifest, sort_keys=True))
+    write_text(spark, f"{path}/manifest", json.dumps(manifest, sort_keys=True))
     return path
 
 
@@ -96,7 +96,7 @@ def verify_bundle(spark: SparkSession, path: str, expected_version: str = BUNDLE
     """Raise :class:`BundleError` unless version, parts and checksums all match."""
     path = path.rstrip("/")
     try:
-        manifest = json.loads(_read_text(spark, f"{path}/manifest"))
+        manifest = json.loads(read_text(spark, f"{path}/manifest"))
     except Exception as exc:  # no manifest: the folder is not a bundle
         raise BundleError(f"no readable manifest in {path}") from exc
     if manifest.get("version") != expected_version:
@@ -122,12 +122,12 @@ def load_bundle(spark: SparkSession, path: str, expected_version: str = BUNDLE_V
     """Verify, then load a bundle for scoring."""
     manifest = verify_bundle(spark, path, expected_version)
     path = path.rstrip("/")
-    pre = Preprocessor.from_json(_read_text(spark, f"{path}/preprocessor"))
-    meta = json.loads(_read_text(spark, f"{path}/model_meta"))
+    pre = Preprocessor.from_json(read_text(spark, f"{path}/preprocessor"))
+    meta = json.loads(read_text(spark, f"{path}/model_meta"))
     loader = MODEL_LOADERS[meta["model_key"]]
     members = [loader.load(f"{path}/model/member_{i}") for i in range(int(meta["members"]))]
     fitted = FittedModel(meta["model_key"], pre, members, meta.get("params", {}))
-    emeta = json.loads(_read_text(spark, f"{path}/explainer/meta"))
+    emeta = json.loads(read_text(spark, f"{path}/explainer/meta"))
     explainer = None
     if emeta.get("roots"):
         nodes = spark.read.parquet(f"{path}/explainer/nodes").orderBy("node").toPandas()
@@ -137,8 +137,8 @@ def load_bundle(spark: SparkSession, path: str, expected_version: str = BUNDLE_V
                                  value=nodes["value"].to_numpy(dtype=float),
                                  cover=nodes["cover"].to_numpy(dtype=float),
                                  n_features=int(emeta["n_features"]), output=emeta["output"])
-    mapper = dict(json.loads(_read_text(spark, f"{path}/reason_mapper")))
-    policy = json.loads(_read_text(spark, f"{path}/policy"))
+    mapper = dict(json.loads(read_text(spark, f"{path}/reason_mapper")))
+    policy = json.loads(read_text(spark, f"{path}/policy"))
     return Bundle(manifest["version"], fitted, explainer, mapper, policy)
 
 
