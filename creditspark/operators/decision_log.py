@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditspark.functions.arith import is_probability
-from creditspark.functions.reasons import BASE_RISK_PROFILE
 
 TIERS = ("AUTO_APPROVE", "MANUAL_REVIEW", "AUTO_DECLINE")
 AUTO_APPROVE_T = 0.15
@@ -125,5 +124,3 @@ def reason_code_frequency(log: DataFrame) -> DataFrame:
             .select("model_key", "reason_code", "decisions",
                     (F.col("decisions") / F.col("_requests")).alias("share")))
 
-
-__all__ = ["BASE_RISK_PROFILE", "TIERS"]

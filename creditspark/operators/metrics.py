@@ -103,13 +103,11 @@ def log_loss(scored: DataFrame, by=None) -> DataFrame:
         F.avg(-(y * F.ln(q) + (1.0 - y) * F.ln(1.0 - q))).alias("log_loss"))
 
 
-ECE_EDGES = [k * 0.1 for k in range(11)]  # computed in doubles: 3 * 0.1 > 0.3
-
-
 def calibration_error(scored: DataFrame, by=None, n_bins: int = 10) -> DataFrame:
     """Expected calibration error over equal-width bins [e_k, e_k+1), the last closed."""
     by = _by(by)
-    edges = [k * (1.0 / n_bins) if n_bins != 10 else ECE_EDGES[k] for k in range(n_bins + 1)]
+    # Edges k x (1 / n_bins) in doubles, so with ten bins 3 x 0.1 lies just above 0.3.
+    edges = [k * (1.0 / n_bins) for k in range(n_bins + 1)]
     inner = F.array(*[F.lit(e) for e in edges[1:-1]])
     p = F.col("p")
     in_range = (p >= edges[0]) & (p <= edges[-1])

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from creditspark.operators import metrics as M
 from creditspark.operators import policy as P
