@@ -11,6 +11,7 @@ de-duplicating reason codes -- is built-in array expressions.
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass
 
@@ -64,6 +65,85 @@ class TreeEnsemble:
             total += self.value[j]
         return total
 
+    def leaf_paths(self) -> list[tuple[float, list[int], list[list[tuple[float, bool]]], np.ndarray]]:
+        """Per leaf: value, the distinct features on its path, each feature's
+        split conditions ``(threshold, goes_left)`` and its zero fraction
+        (product of cover ratios along the path)."""
+        out = []
+
+        def walk(j, conds):
+            if self.left[j] < 0:
+                feats, zs, splits = [], [], []
+                for f, thr, left, z in conds:
+                    if f in feats:
+                        k = feats.index(f)
+                        zs[k] *= z
+                        splits[k].append((thr, left))
+                    else:
+                        feats.append(f)
+                        zs.append(z)
+                        splits.append([(thr, left)])
+                out.append((float(self.value[j]), feats, splits, np.array(zs, dtype=float)))
+                return
+            f, thr, c = int(self.feature[j]), float(self.threshold[j]), self.cover[j]
+            walk(self.left[j], conds + [(f, thr, True, self.cover[self.left[j]] / c)])
+            walk(self.right[j], conds + [(f, thr, False, self.cover[self.right[j]] / c)])
+
+        for r in self.roots:
+            walk(r, [])
+        return out
+
+    def shap_values_batch(self, X: np.ndarray, paths=None) -> np.ndarray:
+        """Path-dependent TreeSHAP for a batch of rows, vectorised over rows.
+
+        For a leaf whose path holds features P with zero fractions z and, per
+        row, one fractions o (1 when the row follows every split of that
+        feature on the path), feature i receives
+        ``v (o_i - z_i) sum_s w(s, |P|) c_s`` where ``c_s`` is the coefficient
+        of t^s in prod over j != i of (z_j + o_j t) and
+        ``w(s, d) = s! (d - s - 1)! / d!`` -- the same values as the
+        recursive algorithm, computed with array operations.
+        """
+        X = np.asarray(X, dtype=float)
+        n = X.shape[0]
+        phi = np.zeros((n, self.n_features))
+        for v, feats, splits, z in (paths if paths is not None else self.leaf_paths()):
+            d = len(feats)
+            if d == 0:
+                continue
+            o = np.ones((n, d))
+            for k, f in enumerate(feats):
+                for thr, left in splits[k]:
+                    goes_left = X[:, f] <= thr
+                    o[:, k] *= goes_left if left else ~goes_left
+            w = np.array([math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s in range(d)])
+            for i in range(d):
+                coef = np.zeros((n, d))
+                coef[:, 0] = 1.0
+                for j in range(d):
+                    if j == i:
+                        continue
+                    shifted = np.zeros_like(coef)
+                    shifted[:, 1:] = coef[:, :-1] * o[:, j:j + 1]
+                    coef = coef * z[j] + shifted
+                phi[:, feats[i]] += v * (o[:, i] - z[i]) * (coef @ w)
+        return phi
+
+    def predict_margin_batch(self, X: np.ndarray) -> np.ndarray:
+        X = np.asarray(X, dtype=float)
+        total = np.zeros(X.shape[0])
+        for r in self.roots:
+            node = np.full(X.shape[0], r)
+            for _ in range(64):
+                internal = self.left[node] >= 0
+                if not internal.any():
+                    break
+                f = np.where(internal, self.feature[node], 0)
+                go_left = X[np.arange(X.shape[0]), f] <= self.threshold[node]
+                node = np.where(internal, np.where(go_left, self.left[node], self.right[node]), node)
+            total += self.value[node]
+        return total
+
     def shap_values(self, x: np.ndarray) -> np.ndarray:
         phi = np.zeros(self.n_features)
         for r in self.roots:
@@ -149,7 +229,8 @@ def fixed_tree_margin(x0: Column, x1: Column) -> Column:
 def attribute(df: DataFrame, model: TreeEnsemble, features_col: str = "x", keep: list[str] | None = None,
               out_col: str = "attributions") -> DataFrame:
     """Add per-row TreeSHAP values (array<double>, one per feature), the model
-    margin and the base value, batch by batch on the executors."""
+    margin and the base value, computed with array operations per Arrow batch
+    on the executors."""
     keep = list(keep or [KEY])
     base = float(model.expected_value())
     # Ship this module's code with the task so executors need no installed copy.
@@ -158,16 +239,18 @@ def attribute(df: DataFrame, model: TreeEnsemble, features_col: str = "x", keep:
     schema = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep]
                        + [f"{out_col} array<double>", "margin double", "base_value double"])
 
+    paths = model.leaf_paths()
+
     def run(batches):
         for pdf in batches:
-            attrs, margins = [], []
-            for v in pdf[features_col]:
-                x = np.asarray(v, dtype=float)
-                attrs.append(model.shap_values(x).tolist())
-                margins.append(model.predict_margin(x))
             out = pdf[keep].copy()
-            out[out_col] = attrs
-            out["margin"] = margins
+            if len(pdf) == 0:
+                out[out_col], out["margin"], out["base_value"] = [], [], []
+                yield out
+                continue
+            X = np.stack([np.asarray(v, dtype=float) for v in pdf[features_col]])
+            out[out_col] = list(model.shap_values_batch(X, paths))
+            out["margin"] = model.predict_margin_batch(X)
             out["base_value"] = base
             yield out
 

@@ -120,3 +120,14 @@ def test_keyword_codes_dedupe_after_top5(spark):
     df = spark.createDataFrame([([0.3, 0.2, 0.0],)], "v array<double>")
     assert df.select(keyword_codes_expr(names, F.col("v"))).first()[0] == [
         "External Credit Bureau Score (INCREASED RISK)", "External Credit Bureau Score (DECREASED RISK)"]
+
+
+def test_batch_form_equals_recursive_form():
+    rng = np.random.default_rng(5)
+    for _ in range(5):
+        t = random_ensemble(rng, n_features=5, depth=4, trees=4)
+        X = rng.random((40, 5))
+        batch = t.shap_values_batch(X)
+        for k in range(len(X)):
+            assert batch[k] == pytest.approx(t.shap_values(X[k]), abs=1e-9)
+        assert t.predict_margin_batch(X) == pytest.approx([t.predict_margin(x) for x in X])
