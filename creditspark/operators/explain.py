@@ -212,7 +212,7 @@ def _unwound_sum(m, i):
 
 
 def fixed_tree() -> TreeEnsemble:
-    """The one-tree reference model: x0 <= 0.5 ? (x1 <= 2 ? 1.0 : 2.0) : -1.0,
+    """A fixed one-tree model: x0 <= 0.5 ? (x1 <= 2 ? 1.0 : 2.0) : -1.0,
     leaves in log-odds, node covers 100, 40, 10, 30, 60."""
     return TreeEnsemble(
         roots=[0], left=np.array([1, 2, -1, -1, -1]), right=np.array([4, 3, -1, -1, -1]),

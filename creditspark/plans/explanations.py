@@ -1,4 +1,4 @@
-"""Jobs for preprocessing fits and explanations of the reference one-tree model.
+"""Jobs for preprocessing fits and explanations of a fixed one-tree model.
 
 The one-tree model scores ``x0 = EXT_SOURCE_2`` and ``x1 =
 CREDIT_TO_INCOME_RATIO`` (missing values filled with medians fitted on the
