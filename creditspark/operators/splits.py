@@ -151,3 +151,14 @@ def modeling_splits(labelled: DataFrame, label: str = LABEL, key: str = KEY, tim
     held = stratified_holdout(dev, valid_fraction, label, seed, key)
     dev_split = held.select(key, label, F.when(F.col("is_valid"), "valid").otherwise("train").alias("split"))
     return dev_split.unionByName(oot)
+
+
+MONITORED_COLUMNS = ["CODE_GENDER", "NAME_FAMILY_STATUS", "NAME_INCOME_TYPE", "NAME_HOUSING_TYPE"]
+
+
+def monitor_columns(rows: DataFrame, columns: list[str] = MONITORED_COLUMNS, key: str = KEY,
+                    split_col: str = "split", split: str = "valid") -> DataFrame:
+    """The monitored group columns that exist, for the rows of one split, keyed
+    by id -- the input of fairness reports on freshly scored validation rows."""
+    present = [c for c in columns if c in rows.columns]
+    return rows.where(F.col(split_col) == split).select(key, *present)

@@ -81,3 +81,9 @@ def test_modeling_splits_disjoint_and_complete(labelled):
     assert s.select("SK_ID_CURR").distinct().count() == labelled.count()
     dev = s.where("split != 'oot'").count()
     assert s.where("split = 'valid'").count() == math.ceil(0.2 * dev)
+
+
+def test_monitor_columns_keep_present_columns(spark):
+    rows = spark.createDataFrame([(1, "F", "valid"), (2, "M", "train")], "SK_ID_CURR long, CODE_GENDER string, split string")
+    out = SP.monitor_columns(rows)
+    assert out.columns == ["SK_ID_CURR", "CODE_GENDER"] and [r[0] for r in out.collect()] == [1]
