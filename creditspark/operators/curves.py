@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditspark.functions.grids import count_at_or_below, grid_array
-from creditspark.session import reuse
+from creditspark.session import materialize
 
 DEFAULT_RANGES = 64
 SCORE_RANGES = 4096  # equal-width buckets of a probability for score running sums
@@ -84,7 +84,7 @@ def score_table(scored: DataFrame, by: list[str], p: str = "p", y: str = "y",
            .agg(F.sum(w * yy).alias("pos"), F.sum(w * (F.lit(1) - yy)).alias("neg")))
     if weight is not None:
         agg = agg.where((F.col("pos") + F.col("neg")) > 0)
-    agg = reuse(agg)  # read by the range sums, the running sums and the totals
+    agg = materialize(agg)  # read by the range sums, the running sums and the totals
     # Scores are probabilities: fine equal-width buckets preserve their order.
     run = running_totals(agg, by, ["p"], ["pos", "neg"], descending=True,
                          range_expr=F.floor(F.col("p") * SCORE_RANGES).cast("long"))
@@ -121,8 +121,8 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
 
     Returns ``by..., qi (index into probs), q, m, value``.
     """
-    vals = reuse(df.where(F.col(value).isNotNull())
-                 .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_n")))
+    vals = materialize(df.where(F.col(value).isNotNull())
+                       .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_n")))
     run = running_totals(vals, by, ["_v"], ["_n"], descending=False, n_ranges=n_ranges)
     sizes = vals.groupBy(*by).agg(F.sum("_n").alias("m"))
     qs = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(probs)])

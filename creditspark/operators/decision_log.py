@@ -54,7 +54,7 @@ def decision_tier_expr(p, approve: float = AUTO_APPROVE_T, review: float = MANUA
     """AUTO_APPROVE if p < approve, MANUAL_REVIEW if p < review, else AUTO_DECLINE
     (which also takes NULL, NaN and infinite scores)."""
     p = F.col(p) if isinstance(p, str) else p
-    finite = p.isNotNull() & ~F.isnan(p)
+    finite = p.isNotNull() & ~F.isnan(p) & (F.abs(p) < float("inf"))
     return (F.when(finite & (p < approve), F.lit(TIERS[0]))
             .when(finite & (p < review), F.lit(TIERS[1]))
             .otherwise(F.lit(TIERS[2])))

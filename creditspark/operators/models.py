@@ -120,6 +120,11 @@ class FittedModel:
         return x.select(*keep, avg.alias(pd_col))
 
 
+def fit_model_preprocessor(train: DataFrame) -> PP.Preprocessor:
+    """Preprocessing without protected columns and without features derived from them."""
+    return PP.fit_preprocessor(train, protected=[*PP.PROTECTED, *PP.DERIVED_FROM_PROTECTED])
+
+
 def fit_model(train: DataFrame, model_key: str = "champion", params: dict | None = None,
               seeds=(42,), key: str = KEY, preprocessor: PP.Preprocessor | None = None) -> FittedModel:
     """Fit preprocessing on ``train`` (labelled rows only) and one model per seed.
@@ -127,7 +132,7 @@ def fit_model(train: DataFrame, model_key: str = "champion", params: dict | None
     A preprocessor already fitted on the same rows can be passed to share it
     between models.
     """
-    pre = preprocessor or PP.fit_preprocessor(train)
+    pre = preprocessor or fit_model_preprocessor(train)
     rows = with_class_weights(train.withColumn(LABEL, F.col(LABEL).cast("int")))
     x = pre.transform(rows, keep=[key, LABEL, WEIGHT])
     x = stable_layout(x.withColumn(LABEL, F.col(LABEL).cast("double")), key).persist()

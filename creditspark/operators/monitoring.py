@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditspark.operators.policy import FAIRNESS_COLUMNS
 from creditspark.functions.arith import rate
 from creditspark.functions.hashing import seeded_uniform
 from creditspark.operators.curves import exact_quantiles, rank_metrics, score_table
@@ -16,7 +17,7 @@ N_BINS = 10
 DRIFT_COLUMNS = ["CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE",
                  "DAYS_BIRTH", "DAYS_EMPLOYED", "DAYS_REGISTRATION", "DAYS_ID_PUBLISH", "CNT_FAM_MEMBERS",
                  "EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
-SEGMENT_COLUMNS = ["CODE_GENDER", "NAME_FAMILY_STATUS", "NAME_INCOME_TYPE", "NAME_HOUSING_TYPE"]
+SEGMENT_COLUMNS = FAIRNESS_COLUMNS
 MIN_SEGMENT_SIZE = 1000
 
 

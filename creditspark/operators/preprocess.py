@@ -21,6 +21,10 @@ from creditspark.operators.curves import exact_quantiles
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 PROTECTED = ["CODE_GENDER", "NAME_FAMILY_STATUS", "DAYS_BIRTH", "AGE_YEARS", "FLAG_OWN_REALTY"]
+#: Features computed from a protected column give it away, so no model is trained on them.
+DERIVED_FROM_PROTECTED = ["EMPLOYED_TO_AGE_RATIO"]
+#: Distinct categories of all string columns that one model may have indicators for.
+MOST_CATEGORIES = 10_000
 EXCLUDED = [KEY, LABEL, "is_train"]
 
 
@@ -132,7 +136,10 @@ def fit_preprocessor(train: DataFrame, protected=PROTECTED, excluded=EXCLUDED) -
     modes = {r["column_name"]: r["fill_value"] for r in modes_df.collect()} if cat else {}
     cats: dict[str, list[str]] = {}
     if cat:
-        for r in fit_categories(train, cat, modes_df).collect():
+        found = fit_categories(train, cat, modes_df).limit(MOST_CATEGORIES + 1).collect()
+        if len(found) > MOST_CATEGORIES:
+            raise ValueError(f"the string columns hold more than {MOST_CATEGORIES} categories; leave out free text")
+        for r in found:
             cats.setdefault(r["column_name"], []).append(r["value"])
         # Ascending binary (UTF-8 byte) order, as Spark compares strings.
         cats = {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in cats.items()}
@@ -147,6 +154,9 @@ def one_hot_rows(df: DataFrame, categorical: list[str], modes: DataFrame, catego
     long = (df.select(key, F.inline(arr))
             .join(F.broadcast(modes.select("column_name", "fill_value")), on="column_name", how="left")
             .select(key, "column_name", F.coalesce("v", "fill_value").alias("value")))
+    # One value can be most rows' value, so the categories go to the rows if they are few, as they should be.
+    if categories.limit(MOST_CATEGORIES + 1).count() <= MOST_CATEGORIES:
+        categories = F.broadcast(categories)
     return (long.join(categories, on=["column_name", "value"], how="inner")
             .select(key, "column_name", F.concat(F.lit("cat__"), F.col("column_name"), F.lit("_"), F.col("value"))
                     .alias("indicator")))

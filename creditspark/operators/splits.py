@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditspark.operators.policy import FAIRNESS_COLUMNS
 from creditspark.functions.hashing import seeded_hash
 from creditspark.operators.curves import exact_quantiles, running_totals
 
@@ -45,8 +46,9 @@ def class_quotas(df: DataFrame, target, label: str = LABEL) -> DataFrame:
     c = counts.withColumn("_n", F.sum("_cnt").over(w_all))
     tgt = target if not isinstance(target, int) else F.lit(target).cast("long")
     c = (c.withColumn("_target", tgt.cast("long"))
-         .withColumn("_base", F.floor(F.col("_target") * F.col("_cnt") / F.col("_n")).cast("long"))
-         .withColumn("_rem", F.pmod(F.col("_target") * F.col("_cnt"), F.col("_n"))))
+         .withColumn("_product", F.expr("cast(_target as decimal(19,0)) * cast(_cnt as decimal(19,0))"))
+         .withColumn("_base", F.expr("_product div _n"))
+         .withColumn("_rem", F.expr("cast(_product % _n as bigint)")))
     c = c.withColumn("_left", F.col("_target") - F.sum("_base").over(w_all))
     order = Window.partitionBy().orderBy(F.col("_rem").desc(), F.col(label).asc())
     return c.withColumn("quota", F.col("_base") + F.when(F.row_number().over(order) <= F.col("_left"), 1)
@@ -112,6 +114,7 @@ def oot_flags(df: DataFrame, time_col: str = TIME_COLUMN, fraction: float = OOT_
         return df.withColumn("is_oot", F.lit(False))
     t = df.select(F.col(time_col).cast("double").alias("_t"))
     q = exact_quantiles(t, [], "_t", [1.0 - fraction]).select(F.col("m").alias("_m"), F.col("value").alias("_q"))
+    q = q.agg(F.max("_m").alias("_m"), F.max("_q").alias("_q"))  # one row even without any time
     # One row: broadcast.
     return (df.crossJoin(F.broadcast(q))
             .withColumn("is_oot", F.coalesce((F.col("_m") >= min_valid)
@@ -153,7 +156,7 @@ def modeling_splits(labelled: DataFrame, label: str = LABEL, key: str = KEY, tim
     return dev_split.unionByName(oot)
 
 
-MONITORED_COLUMNS = ["CODE_GENDER", "NAME_FAMILY_STATUS", "NAME_INCOME_TYPE", "NAME_HOUSING_TYPE"]
+MONITORED_COLUMNS = FAIRNESS_COLUMNS
 
 
 def monitor_columns(rows: DataFrame, columns: list[str] = MONITORED_COLUMNS, key: str = KEY,

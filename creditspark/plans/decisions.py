@@ -31,17 +31,18 @@ class PolicyRun:
     valid_scores: DataFrame
 
 
-def train_to_policy(spark: SparkSession, data_dir: str, output_dir: str | None = None, fast: bool = True,
+def train_to_policy(spark: SparkSession, data_dir: str, output_dir: str | None = None, fast: bool = False,
                     tune: bool = False, champion_params: dict | None = None, seed: int = 42,
                     importance_top_n: int = 20) -> PolicyRun:
     """Features -> split -> (tuning) -> champion -> validation PD -> cheapest
     feasible approve / review policy -> fairness trade-off, importances, bundle.
 
-    Stops before saving anything when no policy is feasible (empty policy).
+    All labelled rows take part; ``fast`` is for trial runs and keeps
+    ``FAST_ROW_CAP`` of them.  Stops before saving anything when no policy is feasible (empty policy).
     """
     out = (output_dir or scratch_path(spark, "credit-decisioning")).rstrip("/")
     dev = training.development_data(spark, data_dir, seed=seed, row_cap=FAST_ROW_CAP if fast else 0)
-    params = dict(champion_params or training.QUICK_CHAMPION)
+    params = dict(champion_params or {})
     if tune and not fast:
         trials = training.tune_champion(spark, dev.part("train"))
         best = trials.where("is_best").select("params").first()

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from creditspark.operators import decision_log as dl
 from creditspark.operators import metrics as M
 from creditspark.operators import policy as P
-from creditspark.session import reuse
 from creditspark.sources.tables import read_table
 
 CHAMPION = "champion"
@@ -27,9 +26,9 @@ def _apps(spark, data_dir):
 
 
 def scored(spark: SparkSession, data_dir: str, model_keys=None, extra_columns=None) -> DataFrame:
-    """Scored rows, shared by every metric a job computes from them."""
-    return reuse(dl.scored_rows(_log(spark, data_dir), _apps(spark, data_dir), model_keys=model_keys,
-                                extra_columns=extra_columns))
+    """Scored rows of the served models."""
+    return dl.scored_rows(_log(spark, data_dir), _apps(spark, data_dir), model_keys=model_keys,
+                          extra_columns=extra_columns)
 
 
 def champion_scores(spark, data_dir, extra_columns=None) -> DataFrame:
@@ -204,22 +203,22 @@ def reason_code_frequency_report(spark, data_dir):
 
 def validate_decision_log_report(spark, data_dir, output_dir: str | None = None):
     """Check every served decision against the response contract; valid rows go
-    to ``{output_dir}/accepted`` and the rest, with their violations, to
-    ``{output_dir}/quarantine``."""
-    from creditspark.session import materialize, scratch_path
+    to ``{output_dir}/checked=accepted`` and the rest, with their violations, to
+    ``{output_dir}/checked=quarantine``."""
+    from creditspark.session import scratch_path
     out = (output_dir or scratch_path(spark, "decision-log-validation")).rstrip("/")
     log = _log(spark, data_dir)
-    checked = materialize(log.withColumn("violations", dl.violations_expr())
-                          .withColumn("is_valid", F.size("violations") == 0))
-    checked.where("is_valid").drop("violations", "is_valid").write.mode("overwrite").parquet(f"{out}/accepted")
-    checked.where(~F.col("is_valid")).drop("is_valid").write.mode("overwrite").parquet(f"{out}/quarantine")
-    return checked.select("request_id", "model_key", "pd_score", "decision_tier", "violations", "is_valid")
+    checked = log.withColumn("violations", dl.violations_expr()).withColumn("is_valid", F.size("violations") == 0)
+    # One write, parted by validity; readers of either side scan that side alone.
+    (checked.withColumn("checked", F.when(F.col("is_valid"), "accepted").otherwise("quarantine"))
+     .write.mode("overwrite").partitionBy("checked").parquet(out))
+    return spark.read.schema(checked.schema).parquet(out).select("request_id", "model_key", "pd_score", "decision_tier", "violations", "is_valid")
 
 
 # ------------------------------------------------------------------ monitoring
 
-def population_stability_report(spark, data_dir, cut: str = "2025-07-01 00:00:00"):
-    """Champion score PSI: decisions before ``cut`` (UTC) against the rest."""
+def population_stability_report(spark, data_dir, cut: str = "2025-07-01T00:00:00Z"):
+    """Champion score PSI: decisions before ``cut`` (with its time zone) against the rest."""
     from creditspark.operators import monitoring as MO
     d = dl.valid_scores(_log(spark, data_dir).where(F.col("model_key") == CHAMPION), ["decided_at"])
     side = F.when(F.col("decided_at") < F.to_timestamp(F.lit(cut)), "ref").otherwise("cur")
@@ -230,11 +229,17 @@ def population_stability_report(spark, data_dir, cut: str = "2025-07-01 00:00:00
     return out.select("reference_rows", "current_rows", "psi")
 
 
+def utc_month(timestamp: str):
+    """The UTC calendar month as ``yyyy-MM``, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int")
+    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM")
+
+
 def monthly_score_drift_report(spark, data_dir):
     """Per model and UTC month: volume, mean PD and PSI against the model's first month."""
     from creditspark.operators import monitoring as MO
     d = dl.valid_scores(_log(spark, data_dir), ["decided_at"]).select(
-        "model_key", F.date_format("decided_at", "yyyy-MM").alias("month"), F.col("pd_score").alias("x"))
+        "model_key", utc_month("decided_at").alias("month"), F.col("pd_score").alias("x"))
     first = d.groupBy("model_key").agg(F.min("month").alias("month"))
     ref = d.join(F.broadcast(first), on=["model_key", "month"]).select("model_key", "x")
     edges = MO.drift_edges(ref, ["model_key"])

@@ -15,19 +15,11 @@ from pyspark.sql import functions as F
 from creditspark.operators import features as FE
 from creditspark.operators import metrics as M
 from creditspark.operators import models as MD
-from creditspark.operators import preprocess as PP
 from creditspark.operators.splits import stratified_folds, stratified_row_cap
 from creditspark.plans import applicants
 from creditspark.session import materialize
 from creditspark.sources.bundle import write_text
 
-# Model sizes for quick end-to-end runs (the learners' full defaults are in
-# creditspark.operators.models).  Used by the registered jobs so a whole
-# train-measure-decide cycle finishes in minutes on one machine.
-QUICK_CHAMPION = {"n_estimators": 30, "learning_rate": 0.1, "num_leaves": 16}
-QUICK_FOREST = {"n_estimators": 40}
-QUICK_TUNING = {"n_trials": 2, "folds": 3, "timeout_s": 600.0, "n_estimators_cap": 30}
-
 
 @dataclass
 class DevelopmentData:
@@ -63,15 +55,15 @@ def train_baseline_job(spark, data_dir):
 
 
 def train_champion_job(spark, data_dir, params=None):
-    return train_and_score(spark, data_dir, "champion", params or QUICK_CHAMPION)
+    return train_and_score(spark, data_dir, "champion", params)
 
 
 def train_forest_job(spark, data_dir, params=None):
-    return train_and_score(spark, data_dir, "forest", params or QUICK_FOREST)
+    return train_and_score(spark, data_dir, "forest", params)
 
 
 def train_seed_ensemble_job(spark, data_dir, seeds=(42,), params=None):
-    return train_and_score(spark, data_dir, "champion", params or QUICK_CHAMPION, seeds=seeds)
+    return train_and_score(spark, data_dir, "champion", params, seeds=seeds)
 
 
 # ------------------------------------------------------------------ comparison
@@ -90,9 +82,9 @@ def compare(spark, data_dir, champion_params=None, seeds=(42,), model_dir: str |
     from creditspark.session import scratch_path
     dev = development_data(spark, data_dir)
     train, valid, oot = dev.part("train"), dev.part("valid"), dev.part("oot")
-    pre = PP.fit_preprocessor(train)
+    pre = MD.fit_model_preprocessor(train)
     fitted = {"baseline": MD.fit_model(train, "baseline", preprocessor=pre),
-              "champion": MD.fit_model(train, "champion", champion_params or QUICK_CHAMPION, seeds,
+              "champion": MD.fit_model(train, "champion", champion_params, seeds,
                                        preprocessor=pre)}
     store = (model_dir or scratch_path(spark, "compared-models")).rstrip("/")
     for k, m in fitted.items():
@@ -118,13 +110,13 @@ def compare(spark, data_dir, champion_params=None, seeds=(42,), model_dir: str |
     return Comparison(metrics, valid_scores, oot_scores, fitted)
 
 
-def compare_models_job(spark, data_dir):
-    return compare(spark, data_dir).metrics
+def compare_models_job(spark, data_dir, champion_params=None):
+    return compare(spark, data_dir, champion_params).metrics
 
 
-def oot_evaluation_job(spark, data_dir):
+def oot_evaluation_job(spark, data_dir, champion_params=None):
     """Each model on the out-of-time rows at the threshold chosen on validation."""
-    c = compare(spark, data_dir)
+    c = compare(spark, data_dir, champion_params)
     thr = M.optimal_threshold(c.valid_scores).select("model_key", F.col("optimal_threshold").alias("threshold"))
     rs = M.ranking_summary(c.oot_scores)
     cost = M.confusion_counts(c.oot_scores, thr).select(
@@ -136,14 +128,14 @@ def oot_evaluation_job(spark, data_dir):
         F.col("ks_statistic").alias("oot_ks_statistic"), "oot_business_cost")
 
 
-def native_importance_job(spark, data_dir, top_n: int = 30, report_top_n: int = 20, output_dir=None):
+def native_importance_job(spark, data_dir, params=None, top_n: int = 30, report_top_n: int = 20, output_dir=None):
     """The champion's own feature importances, top n; the top 20 also go to a CSV report."""
     from pyspark.sql import Window
 
     from creditspark.session import scratch_path
     from creditspark.sources.sinks import write_report_csv
     dev = development_data(spark, data_dir)
-    fitted = MD.fit_model(dev.part("train"), "champion", QUICK_CHAMPION)
+    fitted = MD.fit_model(dev.part("train"), "champion", params)
     imp = MD.native_importance(fitted, spark).withColumn("abs_importance", F.abs("importance"))
     # One row per model feature: a bounded table, ranked in one window.
     w = Window.orderBy(F.col("abs_importance").desc(), F.col("feature").asc())
@@ -178,11 +170,11 @@ def cv_objective(train: DataFrame, params: dict, requested_folds: int = 5, seed:
 
 def cv_objective_job(spark, data_dir, params=None, folds: int = 5):
     dev = development_data(spark, data_dir)
-    return cv_objective(dev.part("train"), params or QUICK_CHAMPION, folds)
+    return cv_objective(dev.part("train"), params, folds)
 
 
 def tune_champion(spark: SparkSession, train: DataFrame, n_trials: int = 60, timeout_s: float = 3600.0,
-                  folds: int = 5, row_cap: int = 120_000, seed: int = 42, n_estimators_cap: int | None = None,
+                  folds: int = 5, row_cap: int = 120_000, seed: int = 42,
                   enabled: bool = True) -> DataFrame:
     """Random search over the champion's parameters within a trial and time
     budget, each trial scored by :func:`cv_objective` on a stratified row cap.
@@ -195,10 +187,7 @@ def tune_champion(spark: SparkSession, train: DataFrame, n_trials: int = 60, tim
     sample = materialize(stratified_row_cap(train, row_cap, seed=seed))
     results = []
     for trial, params in MD.budgeted_trials(n_trials, timeout_s, seed):
-        fit_params = dict(params)
-        if n_estimators_cap:
-            fit_params["n_estimators"] = min(fit_params["n_estimators"], n_estimators_cap)
-        obj = cv_objective(sample, fit_params, folds, seed).first()["objective"]
+        obj = cv_objective(sample, params, folds, seed).first()["objective"]
         results.append((trial, params, float(obj) if obj is not None else None))
     best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], -r[0]), default=None)
     rows = [(t, p, o, best is not None and t == best[0]) for t, p, o in results]
@@ -206,10 +195,7 @@ def tune_champion(spark: SparkSession, train: DataFrame, n_trials: int = 60, tim
 
 
 def tune_champion_job(spark, data_dir):
-    dev = development_data(spark, data_dir)
-    return tune_champion(spark, dev.part("train"), n_trials=QUICK_TUNING["n_trials"],
-                         timeout_s=QUICK_TUNING["timeout_s"], folds=QUICK_TUNING["folds"],
-                         n_estimators_cap=QUICK_TUNING["n_estimators_cap"])
+    return tune_champion(spark, development_data(spark, data_dir).part("train"))
 
 
 # ------------------------------------------------------------------ diagnostics
@@ -239,6 +225,6 @@ def diagnostics(valid_scores: DataFrame, oot_scores: DataFrame) -> DataFrame:
     return roc.unionByName(pr).unionByName(ks).unionByName(cal).unionByName(conf).unionByName(cost)
 
 
-def diagnostics_by_split_job(spark, data_dir):
-    c = compare(spark, data_dir)
+def diagnostics_by_split_job(spark, data_dir, champion_params=None):
+    c = compare(spark, data_dir, champion_params)
     return diagnostics(c.valid_scores, c.oot_scores)

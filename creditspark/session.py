@@ -61,32 +61,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Mark ``df`` as shared by several branches of one plan (lazy cache).
-
-    Without it, every branch that reads ``df`` re-runs its whole lineage --
-    scans, joins and shuffles included.  The first branch to run fills the
-    cache (memory, spilling to disk); the others read it.  Used for reduced
-    tables (per-score or per-value counts) and projected scored rows.
-    """
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once for several consumers.
+    """Compute ``df`` once for several readers within one run.
 
-    With a shared checkpoint folder configured, the data are written there and
-    the lineage is cut (a lost executor cannot force a recomputation from the
-    raw tables); otherwise the rows are persisted in memory and on disk.
+    The rows go to the shared checkpoint folder.  Nothing stays persisted: Spark
+    would serve persisted rows to later queries over the same path, even after
+    its files were replaced.
     """
-    spark = df.sparkSession
-    if spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir():
-        return cut_lineage(df)
-    from pyspark import StorageLevel
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    return cut_lineage(df)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -82,8 +82,6 @@ def save_bundle(spark: SparkSession, path: str, model: FittedModel, explainer: T
         write_text(spark, f"{path}/explainer/meta", json.dumps(
             {"roots": [int(r) for r in explainer.roots], "n_features": explainer.n_features,
              "output": explainer.output}))
-    else:
-        write_text(spark, f"{path}/explainer/meta", json.dumps({"roots": []}))
     write_text(spark, f"{path}/reason_mapper", json.dumps(list(reason_mapper.items())))
     write_text(spark, f"{path}/policy", json.dumps(policy or {}))
     sums = checksums(spark, path).collect()

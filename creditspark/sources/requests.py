@@ -24,13 +24,14 @@ def parse_request_body(body: Column) -> tuple[Column, Column]:
     JSON text and numbers their literal text, so the value checks see exactly
     what was sent; accepted values are then cast to double.
     """
-    top = F.from_json(body, "map<string,string>")
-    raw = F.try_element_at(top, F.lit("features"))
-    feats = F.from_json(raw, "map<string,string>")
-    is_object = raw.isNotNull() & F.ltrim(raw).startswith("{") & feats.isNotNull()
+    # Inside an object of two keys, the body can neither lack an end nor have text behind it.
+    framed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "map<string,string>")
+    whole = F.coalesce(F.map_keys(framed) == F.array(F.lit("body"), F.lit("end")), F.lit(False)) & F.startswith(
+        F.ltrim(body), F.lit("{"))
+    feats = F.from_json(body, "features map<string,string>")["features"]
     bad_value = F.exists(F.map_values(feats), lambda v: v.isNull() | ~v.rlike(PLAIN_NUMBER))
-    error = (F.when(top.isNull(), F.lit(MALFORMED_JSON))
-             .when(~is_object, F.lit(MISSING_FEATURES))
+    error = (F.when(~F.coalesce(whole, F.lit(False)), F.lit(MALFORMED_JSON))
+             .when(feats.isNull(), F.lit(MISSING_FEATURES))
              .when(bad_value, F.lit(INVALID_VALUE)))
     values = F.transform_values(feats, lambda k, v: v.cast("double"))
     return F.when(error.isNull(), values), error

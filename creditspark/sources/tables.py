@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,21 +29,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, *, infer: bool = True) -> DataFrame:
-    """Read a headed CSV with inferred types; common missing tokens become NULL.
+    """Read a headed CSV; missing-value tokens become NULL before types are chosen.
 
-    Raises if the path does not exist, like any required input.
+    With ``infer``, a column whose other values are all numbers is ``bigint`` or
+    ``double``, whatever tokens stand for its missing values.  Raises if the path
+    does not exist or cannot be read, like any required input.
     """
-    df = spark.read.csv(path, header=True, inferSchema=infer, mode="PERMISSIVE")
-    fields = df.schema.fields
-    out = []
-    for f in fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.StringType):
-            c = F.when(~F.trim(c).isin(*CSV_NULL_TOKENS), c)
-        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(~F.isnan(c), c)
-        out.append(c.alias(f.name))
-    return df.select(*out)
+    raw = spark.read.csv(path, header=True, mode="PERMISSIVE")
+    values = {name: F.col(f"`{name}`") for name in raw.columns}
+    clean = raw.select(*(F.when(~F.trim(c).isin(*CSV_NULL_TOKENS), c).alias(n) for n, c in values.items()))
+    if not infer:
+        return clean
+    counts = clean.agg(*(F.count(x).alias(f"{i}_{kind}") for i, c in enumerate(values.values()) for kind, x in (
+        ("all", c), ("bigint", F.trim(c).try_cast("bigint")), ("double", F.trim(c).try_cast("double"))))).first()
+    kinds = [next((k for k in ("bigint", "double") if 0 < counts[f"{i}_all"] == counts[f"{i}_{k}"]), None)
+             for i in range(len(values))]
+    return clean.select(*((F.trim(c).cast(k) if k else c).alias(n) for (n, c), k in zip(values.items(), kinds)))
 
 
 def scan_optional_columns(spark: SparkSession, df_or_path, key: str,
@@ -56,7 +58,9 @@ def scan_optional_columns(spark: SparkSession, df_or_path, key: str,
     if isinstance(df_or_path, str):
         try:
             df = spark.read.parquet(df_or_path)
-        except Exception:  # an absent file is "no data", not an error
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # only an absent file is "no data"
+                raise
             return spark.createDataFrame([], T.StructType([T.StructField(key, T.LongType())]))
     else:
         df = df_or_path

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,9 @@ def stream_decisions(spark: SparkSession, source_dir: str, output_dir: str, bund
         try:
             answered = session.read.schema(ANSWER_SCHEMA + ", batch long").parquet(answers_dir) \
                 .where(F.col("batch") < batch_id)
-        except Exception:  # first batch: no answers table yet
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # anything but a first batch: answering again would repeat answers
+                raise
             answered = None
         out = answer_requests(batch, bundle, answered).persist()
         try:
@@ -100,6 +103,8 @@ def stream_decisions_job(spark: SparkSession, data_dir: str):
     from creditspark.session import scratch_path
     from creditspark.sources.bundle import load_bundle
     run = train_to_policy(spark, data_dir)
+    if run.bundle_path is None:  # no policy is feasible, so no request can be answered
+        return spark.createDataFrame([], ANSWER_SCHEMA)
     bundle = load_bundle(spark, run.bundle_path)
     out = scratch_path(spark, "decision-stream")
     # A glob, so the request table may be one file or a folder of files.

@@ -18,9 +18,12 @@ from creditspark.sources.tables import read_table
 from creditspark.streaming.decisions import ANSWER_SCHEMA, answer_requests, read_answers, stream_decisions
 
 
+SMALL = {"n_estimators": 12, "learning_rate": 0.2, "num_leaves": 16}  # a champion of a size for tests
+
+
 @pytest.fixture(scope="module")
 def run(spark, sf01):
-    r = train_to_policy(spark, sf01, output_dir=tempfile.mkdtemp(prefix="policy-"))
+    r = train_to_policy(spark, sf01, output_dir=tempfile.mkdtemp(prefix="policy-"), champion_params=SMALL)
     assert r.bundle_path is not None
     return r
 
