@@ -39,11 +39,14 @@ def _search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, que
     lengths = np.sqrt((vectors ** 2).sum(axis=1))
     found = [], [], []
     for q, query in enumerate(queries):
-        near = np.zeros(len(vectors), bool)
-        for tree, a, b in zip(order, low[depth[q], :, q], high[depth[q], :, q]):
-            near[tree[a:b]] = True
-        near &= ids != query_ids[q]
-        rows = np.flatnonzero(near)
+        others = ids != query_ids[q]
+        for length in range(depth[q], -1, -1):  # higher still if the hits were few rows, found by many trees
+            near = np.zeros(len(vectors), bool)
+            for tree, a, b in zip(order, low[length, :, q], high[length, :, q]):
+                near[tree[a:b]] = True
+            rows = np.flatnonzero(near & others)
+            if len(rows) >= k:
+                break
         if not len(rows):
             continue
         scale = lengths[rows] * np.sqrt((query ** 2).sum())
