@@ -25,7 +25,7 @@ from creditspark.session import scratch_path
 END_OF_DOCUMENT = 2
 
 #: Control byte -> bytes taken by each of its four ids.
-_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -39,14 +39,19 @@ def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     more = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     control = np.pad(more, (0, -len(more) % 4)).reshape(-1, 4)
     control = control[:, 0] | control[:, 1] << 2 | control[:, 2] << 4 | control[:, 3] << 6
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= more[:, None]]
+    start = np.cumsum(more, dtype=np.int64) - more + np.arange(len(more))
+    data = np.empty(len(more) + int(more.sum(dtype=np.int64)), np.uint8)
+    data[start] = ranks & 0xFF
+    for k in range(1, int(more.max(initial=0)) + 1):
+        longer = np.flatnonzero(more >= k)
+        data[start[longer] + k] = ranks[longer] >> (8 * k) & 0xFF
     return table.tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
 
 
 def decode_ids(table: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` ids behind ``encode_ids``."""
     lengths = _LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    start = np.cumsum(lengths) - lengths
+    start = np.cumsum(lengths, dtype=np.int64) - lengths
     padded = np.frombuffer(data + b"\0\0\0", np.uint8)
     ranks = padded[start].astype(np.uint32)
     for k in range(1, int(lengths.max(initial=1))):

@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 
 from creditspark.llm.text_batches import ragged_positions, text_bytes
 
-#: Words a worker remembers before it starts afresh (about 100 MB).
-WORDS_KEPT = 2_000_000
+#: Words a worker remembers before it starts afresh (about 50 MB).
+WORDS_KEPT = 800_000
 #: New words handed to the tokenizer as one string.
 JOINED_WORDS = 250
 #: Bytes of text encoded at a time.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 
 _ASCII_SPACE = np.zeros(256, bool)
 _ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
