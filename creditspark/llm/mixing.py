@@ -13,7 +13,7 @@ TEMPERATURES = {"source": 0.8, "lang": 0.8, "topic": 1.0}
 PASSES = 6
 
 #: Topic and the regex that tells it, first match first; other texts are ``prose``.
-TOPICS = (("legal", r"(?i)licen[cs]e|copyright|rights reserved"), ("contact", r"[\w.]+@[\w.]+\.\w|https?://"), ("table", r" \| "))
+TOPICS = (("legal", r"(?i)licen[cs]e|copyright|rights reserved"), ("contact", r"\w@[\w.]+\.\w|https?://"), ("table", r" \| "))
 
 
 def topic_of(text: Column) -> Column:
@@ -49,7 +49,7 @@ def raked_weights(cells: DataFrame, temperatures: dict[str, float], passes: int
 
 def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   temperatures: dict[str, float] = TEMPERATURES, seed: int = 17) -> DataFrame:
-    """All columns of ``documents`` and ``mix``: ``topic``, ``n_tokens`` (words), ``weight`` and ``probability``, with
+    """All columns of ``documents`` and ``mix``: ``topic``, ``n_tokens`` (words, by the spaces between them), ``weight`` and ``probability``, with
     ``sampled``.
 
     ``weight`` is the share of a document's tokens that the target mix wants,
@@ -63,7 +63,7 @@ def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
     text = F.coalesce(F.col(text_column), F.lit(""))
     name = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("(none)"))
     keys = {"mix_source": name("source"), "mix_lang": name("lang"), "mix_topic": topic_of(text),
-            "mix_tokens": F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1)).cast("long")}
+            "mix_tokens": (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long")}
     marked = documents.withColumns(keys)
     cells = stored(documents.select(*(c.alias(k) for k, c in keys.items()))
                    .groupBy("mix_source", "mix_lang", "mix_topic").agg(F.sum("mix_tokens").alias("n_tokens")), "cells")
