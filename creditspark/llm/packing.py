@@ -8,6 +8,7 @@ not grow with the corpus.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections import Counter
@@ -63,18 +64,19 @@ def solve_configurations(counts: np.ndarray, room: int) -> list[tuple[tuple[int,
             break
         value, first = best_fill(np.where(left > 0, price, 0), room)
         total = price[present] + value[room - present]
-        for length in present[total >= total.max() * (1 - 1e-3)][::-1]:
-            pieces, space = [int(length)], room - int(length)
-            while first[space]:
-                pieces.append(int(first[space]))
-                space -= pieces[-1]
-            need = Counter(pieces)
-            fits = min(left[x] // n for x, n in need.items())
+        first, stock = first.tolist(), left.tolist()  # plain numbers: the walks below take them one at a time
+        for length in present[total >= total.max() * (1 - 1e-3)][::-1].tolist():
+            need, space = Counter([length]), room - length
+            while first[space] and need[first[space]] < stock[first[space]]:
+                need[first[space]] += 1
+                space -= first[space]
+            fits = 0 if first[space] else min(stock[x] // n for x, n in need.items())  # 0: too few pieces left
             if fits:
-                times = int(np.ceil(fits * STEP))
-                used[tuple(sorted(pieces, reverse=True))] += times
+                times = math.ceil(fits * STEP)
+                used[tuple(sorted(need.elements(), reverse=True))] += times
                 for x, n in need.items():
-                    left[x] -= times * n
+                    stock[x] -= times * n
+        left = np.array(stock, np.int64)
         served = 1 - left[present] / before[present]
         price[present] *= np.exp(RATE * (served.mean() - served))
     return [*used.items(), *best_fit(left, room)]
