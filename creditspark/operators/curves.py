@@ -31,6 +31,20 @@ DEFAULT_RANGES = 64
 SCORE_RANGES = 4096  # equal-width buckets of a probability for score running sums
 
 
+def row_count(scored: DataFrame) -> Column:
+    """How many equal rows each row stands for: its ``row_count``, or 1 in a table without that column."""
+    return F.col("row_count") if "row_count" in scored.columns else F.lit(1).cast("long")
+
+
+def counted(scored: DataFrame, by: list[str]) -> DataFrame:
+    """Scored rows of equal ``by``, ``p`` and ``y`` as one row with their ``row_count``.
+
+    All metrics but a tie-break by id can be taken from this table.  It is
+    computed once for several readers and has at most two rows per distinct score.
+    """
+    return materialize(scored.groupBy(*by, "p", "y").agg(F.sum(row_count(scored)).alias("row_count")))
+
+
 def running_totals(df: DataFrame, by: list[str], order_cols: list[str], values: list[str], *,
                    descending: bool = True, n_ranges: int = DEFAULT_RANGES, range_expr: Column | None = None,
                    prefix: str = "cum_") -> DataFrame:
@@ -72,18 +86,14 @@ def running_totals(df: DataFrame, by: list[str], order_cols: list[str], values:
 
 
 def score_table(scored: DataFrame, by: list[str], p: str = "p", y: str = "y",
-                weight: str | None = None, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                n_ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Per ``by`` group and distinct score ``p``: ``pos``, ``neg``, ``tp``, ``fp``
     (positives / negatives with score >= p) and group totals ``P``, ``N``.
-
-    ``weight`` (optional) counts a row that many times (bootstrap replicates).
     """
-    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    w = row_count(scored)
     yy = F.col(y).cast("long")
     agg = (scored.groupBy(*by, F.col(p).alias("p"))
            .agg(F.sum(w * yy).alias("pos"), F.sum(w * (F.lit(1) - yy)).alias("neg")))
-    if weight is not None:
-        agg = agg.where((F.col("pos") + F.col("neg")) > 0)
     agg = materialize(agg)  # read by the range sums, the running sums and the totals
     # Scores are probabilities: fine equal-width buckets preserve their order.
     run = running_totals(agg, by, ["p"], ["pos", "neg"], descending=True,
@@ -157,10 +167,10 @@ def threshold_table(scored: DataFrame, by: list[str], grid: list[float], p: str
     group -- then cumulative sums computed inside each group's small array.
     """
     sums = dict(sums or {})
-    bucket = count_at_or_below(grid, F.col(p))
+    bucket, times = count_at_or_below(grid, F.col(p)), row_count(scored)
     hist = (scored.where(F.col(p).isNotNull())
             .groupBy(*by, bucket.alias("_b"))
-            .agg(F.count("*").alias("n"), *[F.sum(e).alias(k) for k, e in sums.items()]))
+            .agg(F.sum(times).alias("n"), *[F.sum(e * times).alias(k) for k, e in sums.items()]))
     packed = hist.groupBy(*by).agg(F.collect_list(F.struct("_b", "n", *sums.keys())).alias("_h"),
                                    F.sum("n").alias("n_total"),
                                    *[F.sum(k).alias(f"{k}_total") for k in sums])

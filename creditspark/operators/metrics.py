@@ -2,7 +2,8 @@
 
 All operators take ``by`` (default ``["model_key"]``), so models, data splits,
 folds and bootstrap replicates are measured in one plan.  A row is a
-*predicted default* when ``p >= threshold`` and *approved* otherwise.
+*predicted default* when ``p >= threshold`` and *approved* otherwise.  A column
+``row_count``, if there is one, says how many equal rows a row stands for.
 Rank metrics share :func:`~creditspark.operators.curves.score_table`;
 threshold sweeps share :func:`~creditspark.operators.curves.threshold_table`.
 """
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from creditspark.functions.arith import rate
 from creditspark.functions.grids import COST_GRID, even_grid
-from creditspark.operators.curves import (exact_quantiles, rank_metrics, running_totals, score_table,
-                                          threshold_table)
+from creditspark.operators.curves import (counted, exact_quantiles, rank_metrics, row_count, running_totals,
+                                          score_table, threshold_table)
 
 BY = ["model_key"]
 EPS = 2.0 ** -52
@@ -90,9 +91,13 @@ def ks_curve(scored: DataFrame, by=None) -> DataFrame:
 
 # ------------------------------------------------------------ probability metrics
 
+def _mean(scored: DataFrame, x):
+    return F.sum(x * row_count(scored)) / F.sum(row_count(scored))
+
+
 def brier_score(scored: DataFrame, by=None) -> DataFrame:
     by = _by(by)
-    return scored.groupBy(*by).agg(F.avg((F.col("p") - F.col("y")) ** 2).alias("brier_score"))
+    return scored.groupBy(*by).agg(_mean(scored, (F.col("p") - F.col("y")) ** 2).alias("brier_score"))
 
 
 def log_loss(scored: DataFrame, by=None) -> DataFrame:
@@ -100,7 +105,7 @@ def log_loss(scored: DataFrame, by=None) -> DataFrame:
     q = F.least(F.greatest(F.col("p"), F.lit(EPS)), F.lit(1.0 - EPS))
     y = F.col("y").cast("double")
     return scored.groupBy(*by).agg(
-        F.avg(-(y * F.ln(q) + (1.0 - y) * F.ln(1.0 - q))).alias("log_loss"))
+        _mean(scored, -(y * F.ln(q) + (1.0 - y) * F.ln(1.0 - q))).alias("log_loss"))
 
 
 def calibration_error(scored: DataFrame, by=None, n_bins: int = 10) -> DataFrame:
@@ -112,8 +117,9 @@ def calibration_error(scored: DataFrame, by=None, n_bins: int = 10) -> DataFrame
     p = F.col("p")
     in_range = (p >= edges[0]) & (p <= edges[-1])
     b = F.size(F.filter(inner, lambda e: e <= p))
+    times = row_count(scored)
     bins = (scored.groupBy(*by, F.when(in_range, b).alias("_bin"))
-            .agg(F.count("*").alias("cnt"), F.sum("p").alias("sp"), F.sum("y").alias("sy")))
+            .agg(F.sum(times).alias("cnt"), F.sum(p * times).alias("sp"), F.sum(F.col("y") * times).alias("sy")))
     w = Window.partitionBy(*by)
     contrib = bins.withColumn("_n", F.sum("cnt").over(w)).where(F.col("_bin").isNotNull())
     gap = F.abs(F.col("sp") / F.col("cnt") - F.col("sy") / F.col("cnt"))
@@ -143,15 +149,16 @@ def calibration_table(scored: DataFrame, by=None, n_bins: int = 10) -> DataFrame
 
 
 def top_decile_lift(scored: DataFrame, by=None, fraction: float = 0.1,
-                    id_col: str = "SK_ID_CURR") -> DataFrame:
+                    id_col: str = "SK_ID_CURR", counts: DataFrame | None = None) -> DataFrame:
     """Capture and lift of the k = max(1, ceil(fraction x n)) highest scores.
 
     Ties at the cut go to the smaller id.  Exact and distributed: running
     counts over distinct scores find the cut score, and a second running
-    count orders only the tied rows at that score by id.
+    count orders only the tied rows at that score by id.  ``counts`` is the
+    table that ``counted`` makes of the same rows, if the caller has it.
     """
     by = _by(by)
-    st = score_table(scored, by)
+    st = score_table(scored if counts is None else counts, by)
     st = st.withColumn("k", F.greatest(F.lit(1), F.ceil(F.lit(fraction) * (F.col("tot_pos") + F.col("tot_neg")))))
     cum = F.col("tp") + F.col("fp")
     cnt = F.col("pos") + F.col("neg")
@@ -216,10 +223,11 @@ def confusion_counts(scored: DataFrame, thresholds, by=None) -> DataFrame:
         rows = scored.join(F.broadcast(thresholds.select(*by, "threshold")), on=by, how="inner")
     pred = F.col("p") >= F.col("threshold")
     y1 = F.col("y") == 1
+    total = lambda cell: F.sum(F.when(cell, row_count(scored)).otherwise(0))
     return rows.groupBy(*by).agg(
         F.first("threshold").alias("threshold"),
-        F.count_if(~pred & ~y1).alias("tn"), F.count_if(pred & ~y1).alias("fp"),
-        F.count_if(~pred & y1).alias("fn"), F.count_if(pred & y1).alias("tp"))
+        total(~pred & ~y1).alias("tn"), total(pred & ~y1).alias("fp"),
+        total(~pred & y1).alias("fn"), total(pred & y1).alias("tp"))
 
 
 def confusion_rates(counts: DataFrame, by=None) -> DataFrame:
@@ -269,15 +277,20 @@ def confusion_matrix(scored: DataFrame, thresholds, by=None) -> DataFrame:
 
 def classification_metrics(scored: DataFrame, by=None, thresholds: DataFrame | None = None,
                            fp_cost: float = FP_COST, fn_cost: float = FN_COST) -> DataFrame:
-    """The full scorecard per group at its threshold (default: its cost-optimal one)."""
+    """The full scorecard per group at its threshold (default: its cost-optimal one).
+
+    The rows are read twice: to count them by score, and for the ids of those
+    tied at the top decile's edge.
+    """
     by = _by(by)
+    rows, scored = scored, counted(scored, by)
     if thresholds is None:
         thresholds = optimal_threshold(scored, by, fp_cost=fp_cost, fn_cost=fn_cost) \
             .select(*by, F.col("optimal_threshold").alias("threshold"))
     rank = ranking_summary(scored, by)
     prob = brier_score(scored, by).join(log_loss(scored, by), on=by)
     ece = calibration_error(scored, by)
-    top = top_decile_lift(scored, by)
+    top = top_decile_lift(rows, by, counts=scored)
     conf = confusion_rates(confusion_counts(scored, thresholds, by), by)
     out = (conf.join(rank, on=by, how="left").join(prob, on=by, how="left")
            .join(ece, on=by, how="left").join(top, on=by, how="left"))

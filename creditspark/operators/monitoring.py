@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditspark.operators.policy import FAIRNESS_COLUMNS
 from creditspark.functions.arith import rate
-from creditspark.functions.hashing import seeded_uniform
-from creditspark.operators.curves import exact_quantiles, rank_metrics, score_table
+from creditspark.operators.curves import counted, exact_quantiles, rank_metrics, score_table
+from creditspark.operators.metrics import brier_score, log_loss
 
 PSI_EPS = 1e-6
 N_BINS = 10
@@ -141,58 +144,53 @@ def segment_report(scored: DataFrame, thresholds: DataFrame, group_columns=None,
 
 # ---------------------------------------------------------------- bootstrap
 
-def _poisson1_cdf(kmax: int = 16) -> list[float]:
-    cdf, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(kmax):
-        acc += term
-        cdf.append(acc)
-        term /= (k + 1)
-    return cdf
+def replicate_counts(counts: DataFrame, n_boot: int, seed: int) -> DataFrame:
+    """``counts`` once for each replicate ``rep``, with ``row_count`` drawn anew; rows that were not drawn are left out.
 
+    ``n`` rows drawn with Poisson(1) weights come up Poisson(``n``) times in all.
+    Each row's draws are seeded by its values, so partitioning does not change them.
+    """
+    keyed = counts.withColumn("_key", F.xxhash64(*[c for c in counts.columns if c != "row_count"]))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, keys = batch.column("row_count").to_numpy(), batch.column("_key").to_numpy().view(np.uint64)
+            drawn = [np.random.default_rng([seed, int(key)]).poisson(times, n_boot) for key, times in zip(keys, n)]
+            offsets = pa.array(np.arange(len(n) + 1, dtype=np.int32) * n_boot)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(np.array(drawn, np.int64).ravel()))],
+                [*batch.schema.names, "_drawn"])
 
-def poisson_weight(u):
-    """Poisson(1) draw from a uniform by inverse CDF (online bootstrap weights)."""
-    w = None
-    for c in _poisson1_cdf():
-        t = (u > F.lit(c)).cast("int")
-        w = t if w is None else w + t
-    return w
+    drawn = keyed.mapInArrow(draw, T.StructType([*keyed.schema, T.StructField("_drawn", T.ArrayType(T.LongType()))]))
+    return (drawn.drop("row_count", "_key").select("*", F.posexplode("_drawn").alias("rep", "row_count")).drop("_drawn")
+            .where("row_count > 0"))
 
 
 BOOTSTRAP_METRICS = ["roc_auc", "average_precision", "ks_statistic", "brier_score", "log_loss"]
 
 
 def bootstrap_intervals(scored: DataFrame, n_boot: int = 300, seed: int = 42, by=None,
-                        id_col: str = "request_id", alpha: float = 0.05) -> DataFrame:
+                        alpha: float = 0.05) -> DataFrame:
     """Percentile intervals of rank and probability metrics over resamples.
 
-    Each replicate weighs every row by an independent Poisson(1) count drawn
-    from a seeded hash of (row id, replicate) -- the online form of sampling
-    n rows with replacement, so replicates are built in parallel without
-    materialising resampled copies.  Rows are aggregated by (group,
-    replicate, score) before any ranking; replicates lacking a class are
-    skipped.
+    Replicates weigh rows by independent Poisson(1) counts, the online form of
+    sampling n rows with replacement.  Rows of equal score and outcome are
+    counted first and drawn together, so the work grows with the number of
+    distinct scores, not of rows.  Replicates lacking a class are skipped.
     """
     by = list(by or ["model_key"])
-    eps = 2.0 ** -52
-    rep = scored.select(*by, id_col, "p", "y", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("rep"))
-    rep = rep.withColumn("w", poisson_weight(seeded_uniform(seed, id_col, "rep"))).where(F.col("w") > 0)
     keys = [*by, "rep"]
-    st = score_table(rep, keys, weight="w")
-    rk = rank_metrics(st, keys).where(F.col("positives") > 0).where(F.col("negatives") > 0)
-    q = F.least(F.greatest(F.col("p"), F.lit(eps)), F.lit(1.0 - eps))
-    yd = F.col("y").cast("double")
-    prob = rep.groupBy(*keys).agg(
-        (F.sum(F.col("w") * (F.col("p") - yd) ** 2) / F.sum("w")).alias("brier_score"),
-        (F.sum(F.col("w") * -(yd * F.ln(q) + (1.0 - yd) * F.ln(1.0 - q))) / F.sum("w")).alias("log_loss"))
-    per = rk.join(prob, on=keys, how="inner")
+    counts = counted(scored, by)
+    rep = replicate_counts(counts, n_boot, seed)
+    rk = rank_metrics(score_table(rep, keys), keys).where(F.col("positives") > 0).where(F.col("negatives") > 0)
+    per = rk.join(brier_score(rep, keys), on=keys).join(log_loss(rep, keys), on=keys)
     long = per.select(*keys, F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v"))
                                                for m in BOOTSTRAP_METRICS])))
     stats = long.groupBy(*by, "metric").agg(
         F.avg("v").alias("mean"),
         F.percentile("v", F.array(F.lit(alpha / 2), F.lit(1 - alpha / 2))).alias("_ci"),
         F.count("v").cast("int").alias("n_bootstrap_samples"))
-    models = scored.select(*by).distinct()
+    models = counts.select(*by).distinct()
     grid = models.crossJoin(F.broadcast(
         scored.sparkSession.createDataFrame([(m,) for m in BOOTSTRAP_METRICS], "metric string")))
     return (grid.join(stats, on=[*by, "metric"], how="left")

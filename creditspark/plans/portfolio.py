@@ -86,7 +86,7 @@ def _optimal_thresholds(s):
 
 
 def confusion_matrix_report(spark, data_dir):
-    s = scored(spark, data_dir)
+    s = M.counted(scored(spark, data_dir), M.BY)
     return M.confusion_matrix(s, _optimal_thresholds(s))
 
 
@@ -111,9 +111,8 @@ def optimal_threshold_report(spark, data_dir):
 
 
 def _headline(s):
-    cm = M.classification_metrics(s)
-    ot = M.optimal_threshold(s).select("model_key", "business_cost")
-    return cm.join(ot, on="model_key")
+    cost = F.col("fp") * M.FP_COST + F.col("fn") * M.FN_COST
+    return M.classification_metrics(s).withColumn("business_cost", cost)
 
 
 def metric_comparison_report(spark, data_dir):
@@ -127,7 +126,7 @@ def rank_models_report(spark, data_dir):
 
 def business_readout_report(spark, data_dir, baseline_key: str = "baseline"):
     """Winner (rank 1) against the baseline at each model's cost-optimal threshold."""
-    s = scored(spark, data_dir)
+    s = M.counted(scored(spark, data_dir), M.BY)
     rs = M.rank_models(M.ranking_summary(s).select("model_key", "roc_auc", "average_precision"))
     ot = M.optimal_threshold(s)
     conf = M.confusion_rates(M.confusion_counts(
