@@ -13,9 +13,3 @@ def seeded_hash(seed: int, *cols: str) -> Column:
     "take the k smallest by (hash, key)" is a repeatable random sample.
     """
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
-
-
-def seeded_uniform(seed: int, *cols: str) -> Column:
-    """A repeatable value in [0, 1) from the key columns and a seed."""
-    h = seeded_hash(seed, *cols)
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))

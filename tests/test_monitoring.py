@@ -67,3 +67,23 @@ def test_constant_reference_uses_equal_width_bins(spark):
     e = MO.drift_edges(ref, ["g"]).first()["edges"]
     assert len(e) == 11 and e[0] == float("-inf") and e[-1] == float("inf")
     assert e[1] == pytest.approx(5.0 + 1e-7)
+
+
+def test_replicates_do_not_depend_on_partitions(spark):
+    counts = spark.createDataFrame([("m", i / 50, i % 2, 1 + i) for i in range(50)],
+                                   "model_key string, p double, y int, row_count long")
+    draw = lambda df: sorted(map(tuple, MO.replicate_counts(df, 40, 7).collect()))
+    found = draw(counts.repartition(1))
+    assert found == draw(counts.repartition(7))
+    assert sum(r[-1] for r in found) / 40 == pytest.approx(sum(range(1, 51)), rel=0.05)
+
+
+@pytest.mark.parametrize("metric", [M.ranking_summary, M.brier_score, M.log_loss, M.calibration_error, M.optimal_threshold,
+                                    M.confusion_metrics])
+def test_counted_rows_give_the_same_metrics(spark, metric):
+    rows = spark.createDataFrame([("m", i * i % 17 / 16, int(i % 3 == 0)) for i in range(90)],
+                                 "model_key string, p double, y int")
+    plain, counted = metric(rows).collect(), metric(M.counted(rows, M.BY)).collect()
+    assert len(plain) == len(counted) == 1
+    for a, b in zip(plain[0], counted[0]):
+        assert a == b if isinstance(a, str) else b == pytest.approx(a)
