@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,8 @@ BANDS, ROWS = 32, 5
 SLOTS = 163
 #: Bytes of text whose shingles are held at a time.
 SHINGLE_BYTES = 2 << 20
+#: Shingles, over all sets, on either side of a block that one task compares.
+BLOCK_SHINGLES = 1 << 16
 
 
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -82,6 +84,77 @@ def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
             .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b"))
 
 
+def _ragged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of a table's sets, one set after another, and the size of each set."""
+    sets = table.column("shingles").combine_chunks()
+    return sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
+
+
+def joining_links(loose: pa.Table, members: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Row numbers ``(loose, member)`` of links that join different parts.
+
+    Every loose set is compared with every member.  Parts joined by one link
+    count as one from then on, so the links form a forest over the parts: fewer
+    than there are rows, however many pairs are similar.
+    """
+    found = []
+    if not len(loose) or not len(members):
+        return found
+    (asked, asked_sizes), (held, held_sizes) = _ragged(loose), _ragged(members)
+    codes = np.unique(np.concatenate([asked, held]), return_inverse=True)[1]
+    asked, held = np.split(codes[:len(asked)], np.cumsum(asked_sizes)[:-1]), codes[len(asked):]
+    part = np.unique(np.concatenate([t.column("part").to_numpy() for t in (loose, members)]), return_inverse=True)[1]
+    own, other = part[:len(loose)], part[len(loose):]
+    starts = np.cumsum(held_sizes) - held_sizes
+    inside = np.zeros(codes.max() + 1, np.int32)
+    for row, codes_here in enumerate(asked):
+        inside[codes_here] = 1
+        shared = np.add.reduceat(inside[held], starts).astype(np.int64)
+        inside[codes_here] = 0
+        near = np.flatnonzero((shared * 100 >= (held_sizes + len(codes_here) - shared) * percent) & (other != own[row]))
+        joined, first = np.unique(other[near], return_index=True)
+        found += [(row, int(member)) for member in near[first]]
+        part[np.isin(part, joined)] = own[row]
+    return found
+
+
+def _links_across(shared: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that share a band but are in different components so far.
+
+    In each band's bucket, the classes outside its largest component are
+    compared with all its classes.  Both sides are dealt into blocks of bounded
+    size by a hash, and only links leave a block, never pairs.
+    """
+    bucket = ["band", "value"]
+    parts = (shared.join(components.toDF("class", "part"), "class", "left")
+             .select(*bucket, "class", "n_shingles", F.coalesce("part", "class").alias("part")))
+    blocks = lambda weight: F.ceil(weight / BLOCK_SHINGLES).cast("int")
+    mixed_buckets = (parts.groupBy(*bucket, "part").agg(F.sum("n_shingles").alias("weight")).groupBy(*bucket)
+                     .agg(F.max_by("part", F.struct("weight", "part")).alias("main"),
+                          F.sum("weight").alias("weight"), F.max("weight").alias("main_weight"))
+                     .where("weight > main_weight")
+                     .select(*bucket, "main", blocks(F.col("weight")).alias("member_blocks"),
+                             blocks(F.col("weight") - F.col("main_weight")).alias("loose_blocks")))
+    members = stored(parts.join(mixed_buckets, bucket), "mixed")
+    own = lambda count: F.pmod(F.xxhash64("class"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    key = [*bucket, "member_block", "loose_block"]
+
+    def side(rows: DataFrame, member_block: Column, loose_block: Column) -> DataFrame:
+        rows = rows.withColumn("member_block", member_block).withColumn("loose_block", loose_block)
+        rows = rows.join(sets.toDF("class", "shingles"), "class").select(*key, "class", "part", "shingles")
+        return rows.toDF(*rows.columns).groupBy(key)
+
+    def compare(loose: pa.Table, members: pa.Table) -> pa.Table:
+        found = np.array(joining_links(loose, members, percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": loose.column("class").take(found[:, 0]), "b": members.column("class").take(found[:, 1])})
+
+    kind = sets.schema["id"].dataType
+    return (side(members.where("part <> main"), every("member_blocks"), own("loose_blocks"))
+            .cogroup(side(members, own("member_blocks"), every("loose_blocks")))
+            .applyInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])))
+
+
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
@@ -92,8 +165,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     Rows with equal sets form one class first, so copies cost no comparison.
     Classes that share a band are compared in stars, not in all pairs: first
     each with the centre it shares most bands with, then with its other centres,
-    and last, where a band still holds several components, across those.  Every
-    pair of a band is thus compared or already joined; none is capped.
+    and last, where a band still holds several components, across those, in
+    blocks.  Every pair of a band is thus compared or already joined; none is capped.
 
     Texts that are null, empty or blank have no shingles and are linked with
     nothing.  A repeated row is a copy of itself: all its rows get the same
@@ -125,15 +198,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         links = links.union(more)
         components = connected_components(links)
 
-    parts = shared.join(components.toDF("class", "part"), "class", "left").withColumn("part", F.coalesce("part", "class"))
-    mixed_bands = (parts.groupBy("band", "value").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                   .where("low <> high").select("band", "value"))
-    left = stored(parts.join(mixed_bands, ["band", "value"]), "mixed")
-    across = (left.alias("x").join(left.alias("y"), ["band", "value"])
-              .where("x.part < y.part and x.class <> x.centre and y.class <> y.centre "
-                     f"and least(x.n_shingles, y.n_shingles) * 100 >= greatest(x.n_shingles, y.n_shingles) * {percent}")
-              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
-    rest = stored(_confirmed(across, sets, percent), "links")
+    rest = stored(_links_across(shared, components, sets, percent), "links")
     if not rest.isEmpty():
         components = connected_components(links.union(rest))
 

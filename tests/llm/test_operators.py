@@ -11,11 +11,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from creditspark.llm import license_scan, mixing, packing, token_files, url_filter
+from creditspark.llm import license_scan, mixing, near_duplicates, packing, token_files, url_filter
 from creditspark.llm.components import connected_components
 from creditspark.llm.language_id import fit_language_model, identify_languages, in_known_languages
 from creditspark.llm.metric_tree import top_inner_products
-from creditspark.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from creditspark.llm.near_duplicates import joining_links, near_duplicate_groups, without_near_duplicates
 from creditspark.llm.prefix_forest import nearest_by_cosine
 from creditspark.llm.quality_net import fit_quality_net, of_good_quality, score_quality
 from creditspark.llm.shingles import shingle_sets, super_minhash
@@ -100,6 +100,41 @@ def test_signatures_estimate_similarity():
     assert abs((signature[0] == signature[1]).mean() - 450 / 750) < 0.12
 
 
+def test_links_in_a_block_join_the_same_parts_as_all_pairs():
+    random = np.random.default_rng(5)
+    sets = [np.flatnonzero(random.random(24) < 0.9) for _ in range(60)]
+    table = pa.table({"shingles": pa.array(sets, pa.list_(pa.int64())), "part": [i // 2 for i in range(60)]})
+    loose = table.slice(40)
+
+    def parts(links):
+        part = [i // 2 for i in range(60)]
+        for a, b in links:
+            part = [part[b] if p == part[a] else p for p in part]
+        return {frozenset(i for i in range(60) if part[i] == p) for p in part}
+
+    similar = [(a, b) for a in range(40, 60) for b in range(60)
+               if 100 * len(np.intersect1d(sets[a], sets[b])) >= 90 * len(np.union1d(sets[a], sets[b]))]
+    found = [(40 + a, b) for a, b in joining_links(loose, table, 90)]
+    assert set(found) <= set(similar) and len(found) < 30 < len(similar)
+    assert 1 < len(parts(found)) < 30 and parts(found) == parts(similar)
+    assert joining_links(loose.slice(0, 0), table, 90) == joining_links(loose, table.slice(0, 0), 90) == []
+
+
+def test_near_duplicates_that_their_first_centre_misses(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 200)  # many small blocks
+    base, random = words(200, 1).split(), np.random.default_rng(4)
+    changed = [set(random.choice(18, 8, replace=False) * 11 + 3) for _ in range(80)]  # similar where at most 2 of 8 places differ
+    texts = [" ".join("x" if i in places else w for i, w in enumerate(base)) for places in changed]
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 92 * len(sets[a] | sets[b]):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    got = near_duplicate_groups(documents(spark, texts), shingle_words=2, percent=92)
+    assert [r["component_id"] for r in got.orderBy("doc_id").collect()] == group
+    assert 1 < len(set(group)) < len(texts)
+
+
 def test_components_of_a_path_and_a_cycle(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
