@@ -112,3 +112,29 @@ def test_frontier_approval_never_falls(spark):
     rates = [r["approval_rate"] for r in P.policy_frontier(df).orderBy("threshold").collect()]
     assert rates == sorted(rates)
     assert not math.isnan(rates[-1])
+
+
+@pytest.fixture(scope="module")
+def two_groups(spark):
+    """Ten safe applicants of group A and ten riskier ones of group B, none of whom defaults."""
+    return spark.createDataFrame([(p, 0, g) for g, p in (("A", 0.05), ("B", 0.25)) for _ in range(10)],
+                                 "p double, y int, region string")
+
+
+@pytest.mark.parametrize("floor, least_size, pair, cost", [
+    (0.0, 5, (0.1, 0.2), 0.225),   # approve A alone: 10 x 0.05 x 0.45
+    (0.6, 5, (0.1, 0.3), 0.9875),  # review B too: half of it approved at 0.1125 each, and 10 reviews at 0.02
+    (0.8, 5, (0.3, 0.4), 1.35),    # half of B is too few against 75 % overall, so approve everyone
+    (0.8, 11, (0.1, 0.2), 0.225),  # both groups are too small to count
+])
+def test_fairness_floor_changes_the_chosen_pair(two_groups, floor, least_size, pair, cost):
+    grid = [0.1, 0.2, 0.3, 0.4]
+    r = one(P.fair_dual_threshold_policy(two_groups, ["region"], review_approval_rate=0.5, min_disparate_impact=floor,
+                                         min_group_size=least_size, grid=grid))
+    assert (r["auto_approve_threshold"], r["manual_review_threshold"]) == pytest.approx(pair)
+    assert r["total_policy_cost"] == pytest.approx(cost)
+
+
+def test_fairness_tradeoff_of_two_groups(two_groups):
+    rows = P.fairness_tradeoff(two_groups, ["region"], min_group_size=5, grid=[0.1, 0.3]).orderBy("threshold").collect()
+    assert [tuple(r) for r in rows] == [pytest.approx((0.1, 0.225, 0.5, 0.0)), pytest.approx((0.3, 1.35, 1.0, 1.0))]
