@@ -268,3 +268,14 @@ def test_mix_meets_its_targets(spark):
         target = groups["n_tokens"].sum() ** power
         assert np.allclose(groups["wanted"].sum() / rows["wanted"].sum(), target / target.sum(), atol=1e-3)
     assert mixing.mix_documents(table.limit(0)).count() == 0
+
+
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    cells = [("hot", "en", "prose", 1_600_000_000), ("hot", "fr", "prose", 400_000_000), ("mid", "en", "table", 300_000_000), ("rare", "en", "prose", 100)]
+    table = spark.createDataFrame(cells, "source string, lang string, topic string, n_tokens long")
+    weights = mixing.raked_weights(table, mixing.TEMPERATURES)
+    got = mixing.sampling_probabilities(weights, list(mixing.TEMPERATURES), keep=0.9).toPandas().set_index(["source", "lang"])
+    assert abs((got["probability"] * got["n_tokens"]).sum() / got["n_tokens"].sum() - 0.9) < 1e-6
+    assert got["probability"]["rare", "en"] > 0.999 and got["probability"].min() > 0.8 and got["probability"].max() <= 1
+    alone = mixing.sampling_probabilities(mixing.raked_weights(table.limit(1), mixing.TEMPERATURES), list(mixing.TEMPERATURES), keep=0.5)
+    assert alone.first()["probability"] > 0.999999
