@@ -279,3 +279,9 @@ def test_a_rare_source_does_not_shrink_the_sample(spark):
     assert got["probability"]["rare", "en"] > 0.999 and got["probability"].min() > 0.8 and got["probability"].max() <= 1
     alone = mixing.sampling_probabilities(mixing.raked_weights(table.limit(1), mixing.TEMPERATURES), list(mixing.TEMPERATURES), keep=0.5)
     assert alone.first()["probability"] > 0.999999
+
+
+def test_tokens_of_the_mix_are_words(spark):
+    texts = ["one two", "a\nb\nc\nd", "    indented  by\t\tspaces ", "x", "", None, " \n "]
+    got = {r["doc_id"]: r["mix"]["n_tokens"] for r in mixing.mix_documents(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [max(1, len((t or "").split())) for t in texts]
