@@ -108,17 +108,17 @@ def fit_language_model(documents: DataFrame, id_column: str = "doc_id", text_col
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1), 1 << 20, 512):
-                counts = ngram_counts(data, offsets).astype(np.float16)
+                logs = np.log1p(ngram_counts(data, offsets)).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, end - first), pa.array([row.tobytes() for row in counts], pa.binary())],
-                    ["language", "counts"])
+                    batch.column(0).slice(first, end - first), pa.array([row.tobytes() for row in logs], pa.binary())],
+                    ["language", "logs"])
 
-    found = sample.select("language", "text").mapInArrow(vectors, "language string, counts binary").toPandas()
+    found = sample.select("language", "text").mapInArrow(vectors, "language string, logs binary").toPandas()
     if found.empty:
         return LanguageModel([], np.ones(FEATURES, np.float32), np.zeros((0, 1, FEATURES), np.float32), 0.0)
-    counts = np.frombuffer(b"".join(found["counts"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    unit = _unit(np.log1p(counts) * idf)
+    logs = np.frombuffer(b"".join(found["logs"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
+    idf = (np.log((1 + len(logs)) / (1 + (logs > 0).sum(axis=0))) + 1).astype(np.float32)
+    unit = _unit(logs * idf)
     languages = sorted(found["language"].unique())
     centroids = np.stack([_centroids(unit[(found["language"] == x).to_numpy()], CENTROIDS_PER_LANGUAGE)
                           for x in languages]).astype(np.float32)

@@ -246,6 +246,15 @@ def test_languages_are_told_apart(spark):
     assert identify_languages(table, fit_language_model(table.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_fit_bears_a_very_long_text(spark):
+    texts = [words(30, i).replace("w", "bdg" if i % 2 else "kqv") for i in range(40)]
+    table = documents(spark, [*texts, "bdg " * 70_000], lambda i: "aa" if i % 2 or i == 40 else "bb")  # more of one n-gram than 16-bit floats hold
+    model = fit_language_model(table)
+    assert np.isfinite(model.centroids).all()
+    got = {r["doc_id"]: r["lang_pred"] for r in identify_languages(table, model).collect()}
+    assert all(got[i] == ("aa" if i % 2 or i == 40 else "bb") for i in range(41))
+
+
 def test_quality_is_learned(spark):
     texts = [words(60, i) if i % 2 else " ".join(f"{w}%%%" for w in words(60, i).split()) for i in range(240)] + [None, ""]
     table = documents(spark, texts)
