@@ -20,6 +20,8 @@ FEATURES = 4096
 #: Documents that a model is fitted on, in all languages together.
 SAMPLE_DOCUMENTS = 4000
 CENTROIDS_PER_LANGUAGE = 3
+#: A text is rejected below this part of the similarity that all but ``OUTLIERS`` of its language's sample reach.
+NEAR_ENOUGH, OUTLIERS = 0.8, 0.01
 
 #: Lower-cased letters and all bytes beyond ASCII stay; anything else ends a word.
 _LETTERS = np.where((np.arange(256) >= 128) | ((LOWER >= 97) & (LOWER <= 122)), LOWER, 32).astype(np.uint32)
@@ -58,16 +60,16 @@ def _has_letter(text: pa.Array, counts: np.ndarray, data: np.ndarray, offsets: n
 
 @dataclass
 class LanguageModel:
-    """Centroids of unit TF-IDF vectors; ``least`` is the similarity below which a text is rejected."""
+    """Centroids of unit TF-IDF vectors; ``least`` is, for each language, the similarity below which a text is rejected."""
 
     languages: list[str]
     idf: np.ndarray
     centroids: np.ndarray
-    least: float
+    least: np.ndarray
 
-    def predict(self, text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """Language, confidence (0 to 1) and cosine to the nearest centroid of each text."""
-        names, scores, nearest = [], [], []
+    def predict(self, text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        """Language, confidence (0 to 1) and cosine to the nearest centroid of each text, and whether it is rejected."""
+        names, scores, nearest, rejected = [], [], [], []
         labels = np.array([*self.languages, UNKNOWN], object)
         for first, end, data, offsets in text_blocks(text, 1 << 20, 512):
             counts = ngram_counts(data, offsets)
@@ -78,8 +80,9 @@ class LanguageModel:
             names.append(labels[np.where(known, similar.argmax(axis=1), len(self.languages))])
             scores.append(np.where(known, weight.max(axis=1) / weight.sum(axis=1), 0.0))
             nearest.append(np.where(known, similar.max(axis=1), 0.0))
+            rejected.append(~known | (similar.max(axis=1) < self.least[similar.argmax(axis=1)]))
         join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-        return pa.array(join(names, object), pa.string()), join(scores, float), join(nearest, float)
+        return pa.array(join(names, object), pa.string()), join(scores, float), join(nearest, float), join(rejected, bool)
 
 
 def _centroids(vectors: np.ndarray, k: int, passes: int = 10) -> np.ndarray:
@@ -98,8 +101,9 @@ def fit_language_model(documents: DataFrame, id_column: str = "doc_id", text_col
                        language_column: str = "lang", sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Fit centroids on about ``sample_documents`` labelled documents, as many for each language.
 
-    Rows whose language or text is null teach nothing.  Executors turn whole
-    texts into counts; only those vectors reach the driver.
+    Rows whose language is null and texts without a letter teach nothing.
+    Executors turn whole texts into logarithms of counts, which stay small for
+    texts of any length; only those vectors reach the driver.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                             F.col(language_column).alias("language")).where("language is not null and text is not null")
@@ -108,22 +112,24 @@ def fit_language_model(documents: DataFrame, id_column: str = "doc_id", text_col
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1), 1 << 20, 512):
-                logs = np.log1p(ngram_counts(data, offsets)).astype(np.float16)
+                counts = ngram_counts(data, offsets)
+                known = _has_letter(batch.column(1).slice(first, end - first), counts, data, offsets)
+                logs = np.log1p(counts[known]).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, end - first), pa.array([row.tobytes() for row in logs], pa.binary())],
-                    ["language", "logs"])
+                    batch.column(0).slice(first, end - first).filter(pa.array(known)),
+                    pa.array([row.tobytes() for row in logs], pa.binary())], ["language", "logs"])
 
     found = sample.select("language", "text").mapInArrow(vectors, "language string, logs binary").toPandas()
     if found.empty:
-        return LanguageModel([], np.ones(FEATURES, np.float32), np.zeros((0, 1, FEATURES), np.float32), 0.0)
+        return LanguageModel([], np.ones(FEATURES, np.float32), np.zeros((0, 1, FEATURES), np.float32), np.zeros(0))
     logs = np.frombuffer(b"".join(found["logs"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
     idf = (np.log((1 + len(logs)) / (1 + (logs > 0).sum(axis=0))) + 1).astype(np.float32)
     unit = _unit(logs * idf)
     languages = sorted(found["language"].unique())
     centroids = np.stack([_centroids(unit[(found["language"] == x).to_numpy()], CENTROIDS_PER_LANGUAGE)
                           for x in languages]).astype(np.float32)
-    own = np.einsum("nf,lcf->nlc", unit, centroids, optimize=True).max(axis=(1, 2))
-    return LanguageModel(languages, idf, centroids, float(own.min()) / 2)
+    own = [(unit[(found["language"] == x).to_numpy()] @ centres.T).max(axis=1) for x, centres in zip(languages, centroids)]
+    return LanguageModel(languages, idf, centroids, NEAR_ENOUGH * np.array([np.quantile(near, OUTLIERS) for near in own]))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
@@ -132,7 +138,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
 
     A text that is null or has no letter gets ``und``, score 0 and is rejected;
     so does every text if the model has learned no language.  A text further
-    from all centroids than the model's limit keeps its nearest language and is
+    from all centroids than its language's limit keeps its nearest language and is
     marked rejected.  Repeated rows get equal results, other columns are not
     read, and an empty table gives no rows.
     """
@@ -153,9 +159,8 @@ def _judged(model: LanguageModel, text: pa.Array) -> list[pa.Array]:
     if not model.languages:
         zero = np.zeros(len(text))
         return [pa.array([UNKNOWN] * len(text), pa.string()), pa.array(zero), pa.array(zero), pa.array(zero == 0)]
-    language, score, similarity = model.predict(text)
-    unknown = np.asarray(language.to_numpy(zero_copy_only=False) == UNKNOWN, bool)
-    return [language, pa.array(score, pa.float64()), pa.array(similarity.astype(float)), pa.array(unknown | (similarity < model.least))]
+    language, score, similarity, rejected = model.predict(text)
+    return [language, pa.array(score, pa.float64()), pa.array(similarity.astype(float)), pa.array(rejected)]
 
 
 def in_known_languages(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

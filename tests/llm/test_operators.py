@@ -255,6 +255,15 @@ def test_language_fit_bears_a_very_long_text(spark):
     assert all(got[i] == ("aa" if i % 2 or i == 40 else "bb") for i in range(41))
 
 
+def test_texts_without_letters_do_not_switch_rejection_off(spark):
+    texts = [words(30, i).replace("w", "bdg" if i % 2 else "kqv") for i in range(40)]
+    odd = ["", "123 456", " !? "]
+    foreign = ["\u0416\u0443\u043a \u0438 \u0436\u0430\u0431\u0430", "mmmm ssss tttt"]
+    table = documents(spark, texts + odd + foreign, lambda i: "aa" if i % 2 or i >= 40 else "bb")
+    rejected = {r["doc_id"]: r["rejected"] for r in identify_languages(table, fit_language_model(table.where("doc_id < 43"))).collect()}
+    assert [i for i in range(45) if rejected[i]] == [40, 41, 42, 43, 44]
+
+
 def test_quality_is_learned(spark):
     texts = [words(60, i) if i % 2 else " ".join(f"{w}%%%" for w in words(60, i).split()) for i in range(240)] + [None, ""]
     table = documents(spark, texts)
