@@ -24,7 +24,7 @@ from creditspark.llm.tokens import word_encoder
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 ODD_TEXTS = [None, "", " ", "A", "\n\n", "a  b", "é la", "\u3000 x  y ", "  lead", "trail \n", "“q” — z", "it's 's a't", "a\u00a0 b",
-             "tab\t x \t y", "1 2,3 <|endoftext|> b", "日本 語", "x" * 5000, "word " * 3000]
+             "tab\t x \t y", "1 2,3 <|endoftext|> b", "a<|endoftext|>b <|endoftext|>", "<|endoftext|><|endoftext|>  c", "x <|endoftext|>\n y", "日本 語", "x" * 5000, "word " * 3000]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, part int"
 
 
@@ -149,7 +149,6 @@ def tokenizer():
         pytest.skip("TOKENIZER_DIR holds no tokenizer")
     from tokenizers import Tokenizer
     found = Tokenizer.from_file(TOKENIZER)
-    found.encode_special_tokens = True
     return lambda text: found.encode(text or "", add_special_tokens=False).ids
 
 
@@ -157,6 +156,7 @@ def test_words_encode_like_whole_texts(tokenizer):
     ids, bounds = word_encoder(TOKENIZER).encode(*text_bytes(pa.array(ODD_TEXTS)))
     for i, text in enumerate(ODD_TEXTS):
         assert ids[bounds[i]:bounds[i + 1]].tolist() == tokenizer(text)
+    assert (ids == 50256).sum() == 6  # <|endoftext|> in a text is the special token
 
 
 @pytest.mark.parametrize("ids", [[], [5], [70000, 3, 3, 3], list(range(70000)) + [1] * 9])
