@@ -233,6 +233,32 @@ def test_url_rules_and_models(spark):
     assert url_filter.filter_urls(table.limit(0)).count() == 0
 
 
+def test_url_models_count_every_context(spark):
+    random = np.random.default_rng(8)
+    urls = ["http://" + "".join(random.choice(list("abcdefghijklmnopqrstuvwxyz-_."), 50)) for _ in range(4000)]
+    table = spark.createDataFrame([(i // 1500, u, i % 2 == 1) for i, u in enumerate(urls)], "block long, url string, reject boolean")
+    pairs, contexts = Counter(), Counter()
+    for i, u in enumerate(urls):
+        for length in range(5):
+            for k in range(length, len(u)):
+                pairs[i % 2, u[k - length:k + 1]] += 1
+                contexts[i % 2, u[k - length:k]] += 1
+
+    def log_chance(side, url):
+        total = 0
+        for k in range(len(url)):
+            chance = 1 / 256
+            for length in range(min(k, 4) + 1):
+                chance = (pairs[side, url[k - length:k + 1]] + 2 * chance) / (contexts[side, url[k - length:k]] + 2)
+            total += np.log(chance)
+        return total
+
+    got = {r["url"]: r["url_score"] for r in url_filter.score_urls(table, url_filter.count_grams(table)).collect()}
+    assert len(got) == len(urls)
+    for url in urls[::200]:
+        assert abs(got[url] - (log_chance(1, url) - log_chance(0, url)) / len(url)) < 1e-9
+
+
 def test_languages_are_told_apart(spark):
     letters = {"aa": "bdgmnp", "bb": "kqvxyz"}
     text = lambda i: " ".join("".join(np.random.default_rng(i * 99 + j).choice(list(letters["aa" if i % 2 else "bb"]), 5)) for j in range(30))
