@@ -14,6 +14,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditspark.llm.license_texts import TEXT_SIGNATURES
+
 #: Phrases that are always reported, and their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -90,6 +92,7 @@ def license_rules() -> list[Rule]:
               Rule("proprietary", "proprietary", "proprietary and confidential", 0.7),
               Rule("proprietary", "without", "(?:may|must) not be (?:copied|reproduced|distributed)(?: \\S+){0,6} without", 0.6),
               Rule("copyright", "copyright", "copyright (?:c )?(?:19|20)[0-9]{2}", 0.5)]
+    rules += [Rule(label, keyword, pattern, strength) for label, keyword, strength, pattern in TEXT_SIGNATURES]
     return sorted(dict.fromkeys(rules), key=lambda r: -r.strength)
 
 

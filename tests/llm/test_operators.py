@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditspark.llm import license_scan, mixing, near_duplicates, packing, token_files, url_filter
 from creditspark.llm.components import connected_components
 from creditspark.llm.language_id import fit_language_model, identify_languages, in_known_languages
+from creditspark.llm.license_texts import TEXT_SIGNATURES
 from creditspark.llm.metric_tree import top_inner_products
 from creditspark.llm.near_duplicates import joining_links, near_duplicate_groups, without_near_duplicates
 from creditspark.llm.prefix_forest import nearest_by_cosine
@@ -219,6 +220,23 @@ def test_license_phrases_and_rules(spark):
         assert 0 <= got[i]["score"] <= 1
 
 
+def test_license_texts_without_a_name(spark):
+    texts = {
+        "mit": 'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal',
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:",
+        "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+                        "this software without specific prior written permission.",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+               "above copyright notice and this permission notice appear in all copies.",
+        "apache-2.0": "you may not use this file except in compliance with the License."}
+    plain = [re.sub(r" ?\(\?: \\S\+\)\{\d,\d+\}", " one two", p) for *_, p in TEXT_SIGNATURES]  # each signature as a text of its own
+    plain = [re.sub(r"\(\?:([^|)]*)[^)]*\)\??|(\w)\?", r"\1\2", p) for p in plain]
+    rows = license_scan.scan_licenses(documents(spark, [*texts.values(), *plain])).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows[:len(texts)]] == list(texts)
+    for row, (label, keyword, strength, _), text in zip(rows[len(texts):], TEXT_SIGNATURES, plain):
+        assert keyword in text and any(d["label"] == label and d["strength"] == strength for d in row["detections"]), text
+
+
 def test_url_rules_and_models(spark):
     urls = ["http://a.com/x", "https://WWW.Example.com/en/1", "http://example.com/en/2", "http://notexample.com/en/", "http://x.net/es/", "http://x.net/de/",
             "http://a.com", "http://a.com?x=/", "no scheme", "", None, "http://net/fr/a#b", "x://b.com/a://c.net/es/"]
