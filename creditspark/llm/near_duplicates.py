@@ -25,6 +25,16 @@ SHINGLE_BYTES = 2 << 20
 BLOCK_SHINGLES = 1 << 16
 
 
+def _digests(text: np.ndarray, shingle: np.ndarray, n: int) -> list[pa.Array]:
+    """Two digests of each text's whole shingle set."""
+    digests = []
+    for seed in (1, 2):
+        digest = np.zeros(n, np.uint64)
+        np.add.at(digest, text, mixed(shingle * np.uint64(2 * seed + 1) + np.uint64(seed)))
+        digests.append(pa.array(digest.view(np.int64)))
+    return digests
+
+
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per row: id, set size, two digests of the whole set, and the hash of each band."""
 
@@ -37,13 +47,8 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                 band = np.zeros((n, BANDS), np.uint64)
                 for row in range(ROWS):
                     band = mixed(band * np.uint64(31) + signature[:, :, row])
-                digests = []
-                for seed in (1, 2):
-                    digest = np.zeros(n, np.uint64)
-                    np.add.at(digest, text, mixed(shingle * np.uint64(2 * seed + 1) + np.uint64(seed)))
-                    digests.append(pa.array(digest.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, n), pa.array(np.bincount(text, minlength=n)), *digests,
+                    batch.column(0).slice(first, n), pa.array(np.bincount(text, minlength=n)), *_digests(text, shingle, n),
                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS),
                                              pa.array(band.ravel().view(np.int64)))],
                     ["id", "n_shingles", "digest_a", "digest_b", "bands"])
@@ -210,10 +215,39 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
                     F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
 
 
+def _one_of_each_set(documents: DataFrame, id_column: str, text_column: str, size: int = 5) -> DataFrame:
+    """One row for each id and shingle set; rows with neither an id nor a shingle all stay."""
+    at = documents.columns.index(text_column)
+    key = ["set_size", "set_digest_a", "set_digest_b"]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_blocks(batch.column(at), SHINGLE_BYTES):
+                text, shingle = shingle_sets(data, offsets, size)
+                yield pa.RecordBatch.from_arrays([
+                    *batch.slice(first, end - first).columns, pa.array(np.bincount(text, minlength=end - first)),
+                    *_digests(text, shingle, end - first)], [*batch.schema.names, *key])
+
+    told = documents.mapInArrow(digest, T.StructType([*documents.schema, *(T.StructField(k, T.LongType()) for k in key)]))
+    alone = F.col(id_column).isNull() & (F.col("set_size") == 0)
+    return told.where(~alone).dropDuplicates([id_column, *key]).union(told.where(alone)).drop(*key)
+
+
 def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``documents``, all columns unchanged, that ``near_duplicate_groups`` keeps: one id of each group."""
-    groups = near_duplicate_groups(documents, id_column, text_column)
-    return documents.join(stored(groups.where("not kept").select(id_column), "dropped"), id_column, "left_anti")
+    """The rows of ``documents``, all columns unchanged, that ``near_duplicate_groups`` keeps: one id of each group.
+
+    Of repeated rows with one id, one stays, and so does one of the rows without
+    an id that have equal shingle sets.
+    """
+    groups = stored(near_duplicate_groups(documents, id_column, text_column), "groups")
+    kept = documents.join(groups.where("not kept").select(id_column), id_column, "left_anti").select(documents.columns)
+    unclear = stored(groups.where("kept").groupBy(id_column).agg(F.count("*").alias("rows"))
+                     .where((F.col("rows") > 1) | F.col(id_column).isNull()).select(id_column), "unclear")
+    if unclear.isEmpty():
+        return kept
+    again = kept.join(unclear, id_column, "left_semi").select(documents.columns).union(kept.where(F.col(id_column).isNull()))
+    return (kept.where(F.col(id_column).isNotNull()).join(unclear, id_column, "left_anti").select(documents.columns)
+            .union(_one_of_each_set(again, id_column, text_column)))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,16 @@ def test_near_duplicates_against_all_pairs(spark):
     assert near_duplicate_groups(table.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_rows_with_one_id_or_none(spark):
+    table = documents(spark, [words(40, 1), words(40, 2), words(40, 2), words(40, 3), "", None])
+    no_id = table.where("doc_id in (3, 4)").withColumn("doc_id", F.lit(None).cast("long"))
+    rows = table.where("doc_id <> 3").union(table.where("doc_id < 2")).union(no_id).union(no_id)
+    kept = without_near_duplicates(rows)
+    assert kept.columns == table.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == {
+        (0, words(40, 1)): 1, (1, words(40, 2)): 1, (4, ""): 1, (5, None): 1, (None, words(40, 3)): 1, (None, ""): 2}
+
+
 def test_signatures_estimate_similarity():
     a, b = words(600, 5, 10**6).split(), words(600, 6, 10**6).split()
     texts = pa.array([" ".join(a), " ".join(a[:450] + b[:150])])
