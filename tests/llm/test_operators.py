@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from creditspark.llm import license_scan, mixing, near_duplicates, packing, token_files, url_filter
+from creditspark.llm import license_scan, mixing, near_duplicates, packing, token_files, url_filter, vector_search
 from creditspark.llm.components import connected_components
 from creditspark.llm.language_id import fit_language_model, identify_languages, in_known_languages
 from creditspark.llm.license_texts import TEXT_SIGNATURES
@@ -357,3 +357,18 @@ def test_tokens_of_the_mix_are_words(spark):
     texts = ["one two", "a\nb\nc\nd", "    indented  by\t\tspaces ", "x", "", None, " \n "]
     got = {r["doc_id"]: r["mix"]["n_tokens"] for r in mixing.mix_documents(documents(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == [max(1, len((t or "").split())) for t in texts]
+
+
+@pytest.mark.parametrize("scale", [1, 2 ** 19])
+def test_inner_products_over_several_blocks(spark, monkeypatch, scale):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 400)
+    random = np.random.default_rng(4)
+    x = random.integers(-3, 4, (1500, 6)) * scale  # many equal scores
+    table = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in top_inner_products(table, F.col("id") % 50 == 0, scale=1 << 8).orderBy("query_id", "rank").collect()]
+    x = x.astype(object) * 256
+    want = []
+    for i in range(0, 1500, 50):
+        order = sorted((-int(score), j) for j, score in enumerate(x @ x[i]) if j != i)[:5]
+        want += [(i, rank + 1, j, -score) for rank, (score, j) in enumerate(order)]
+    assert got == want
