@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from creditspark.operators import features as FE
 from creditspark.operators import splits as SP
+from creditspark.operators.point_in_time import DatedHistory, features_as_of
+from creditspark.operators.proxies import proxy_associations
 from creditspark.session import materialize
 from creditspark.sources.tables import read_table
 
@@ -62,6 +65,31 @@ installment_features_job = _history_job("installments_payments")
 credit_card_features_job = _history_job("credit_card_balance")
 
 
+def point_in_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of every current and earlier application's applicant before it was decided."""
+    previous = read_table(spark, data_dir, "previous_application")
+    current = _train(spark, data_dir).select("SK_ID_CURR").union(_test(spark, data_dir).select("SK_ID_CURR"))
+    decisions = (current.select("SK_ID_CURR", F.lit(None).cast("long").alias("SK_ID_PREV"), F.lit(0.0).alias("decided_on"))
+                 .union(previous.select("SK_ID_CURR", "SK_ID_PREV", F.col("DAYS_DECISION").cast("double"))))
+    payments = FE.add_installment_behavior(read_table(spark, data_dir, "installments_payments"))
+    return features_as_of(decisions, "decided_on", [
+        DatedHistory(read_table(spark, data_dir, "bureau"), "bureau", "DAYS_CREDIT",
+                     {"DAYS_CREDIT": ("max",), "AMT_CREDIT_SUM": ("mean", "max")}),
+        DatedHistory(previous, "prev", "DAYS_DECISION", {"AMT_APPLICATION": ("mean", "max")}),
+        DatedHistory(payments, "inst", "DAYS_ENTRY_PAYMENT", {"INST_DAYS_PAST_DUE": ("mean", "max"), "INST_PAYMENT_RATIO": ("mean",)}),
+    ]).drop("decided_on")
+
+
+def protected_proxy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each numeric feature of the labelled applicants gives away a protected attribute."""
+    train = _train(spark, data_dir)
+    frame = FE.add_business_features(train).join(
+        FE.auxiliary_features(train, histories(spark, data_dir)), "SK_ID_CURR", "left")
+    left_out = {"SK_ID_CURR", "TARGET", "DAYS_BIRTH", "AGE_YEARS"}
+    numeric = [f.name for f in frame.schema if isinstance(f.dataType, NumericType) and f.name not in left_out]
+    return proxy_associations(frame, numeric, ["CODE_GENDER", "NAME_FAMILY_STATUS", "FLAG_OWN_REALTY"], ["DAYS_BIRTH"])
+
+
 def union_train_test_job(spark, data_dir):
     return FE.union_train_test(_train(spark, data_dir), _test(spark, data_dir))
 
