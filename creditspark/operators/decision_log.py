@@ -33,21 +33,23 @@ def valid_scores(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def scored_rows(log: DataFrame, applications: DataFrame, *, model_keys: list[str] | None = None,
-                extra_columns: list[str] | None = None) -> DataFrame:
+                extra_columns: list[str] | None = None, log_columns: list[str] | None = None) -> DataFrame:
     """Scored rows for evaluation: ``model_key, request_id, SK_ID_CURR, p, y``.
 
     Valid served scores, inner-joined on ``SK_ID_CURR`` to the labelled
     applications for ``y = TARGET``.  ``extra_columns`` are carried from the
-    applications (group columns for fairness reports).  The model filter is
+    applications (group columns for fairness reports), ``log_columns`` from
+    the log (such as the time of the decision).  The model filter is
     applied before de-duplication, and Catalyst pushes it into the scan.
     """
     src = log if model_keys is None else log.where(F.col("model_key").isin(*model_keys))
-    dec = valid_scores(src)
+    logged = list(log_columns or [])
+    dec = valid_scores(src, logged)
     extra = list(extra_columns or [])
     apps = applications.select("SK_ID_CURR", F.col("TARGET").cast("int").alias("y"), *extra)
     return (dec.join(apps, on="SK_ID_CURR", how="inner")
             .where(F.col("y").isNotNull())
-            .select("model_key", "request_id", "SK_ID_CURR", F.col("pd_score").alias("p"), "y", *extra))
+            .select("model_key", "request_id", "SK_ID_CURR", F.col("pd_score").alias("p"), "y", *extra, *logged))
 
 
 def decision_tier_expr(p, approve: float = AUTO_APPROVE_T, review: float = MANUAL_REVIEW_T):

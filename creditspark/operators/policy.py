@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditspark.functions.grids import COST_GRID, FAIRNESS_GRID, POLICY_PAIR_GRID, even_grid
 from creditspark.operators.curves import threshold_table
+from creditspark.session import materialize
 
 LGD = 0.45
 EAD = 1.0
@@ -107,6 +108,14 @@ def _cheapest(cands: DataFrame, by: list[str]) -> DataFrame:
     return out.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk", "ta", "tr")
 
 
+def _cheapest_feasible(tt: DataFrame, by: list[str], review_cost: float, review_approval_rate: float,
+                       min_approval_rate: float, max_bad_rate: float) -> DataFrame:
+    """The cheapest pair of each group that approves enough applicants and few enough bad ones."""
+    cands = _evaluate_pairs(_pair_table(tt, by, review_approval_rate), review_cost)
+    return _cheapest(cands.where((F.col("total_approval_rate") >= min_approval_rate)
+                                 & (F.col("portfolio_bad_rate") <= max_bad_rate)), by)
+
+
 def dual_threshold_policy(scored: DataFrame, lgd: float = LGD, ead: float = EAD,
                           review_cost_per_applicant: float = REVIEW_COST,
                           review_approval_rate: float = REVIEW_APPROVAL_RATE,
@@ -122,10 +131,44 @@ def dual_threshold_policy(scored: DataFrame, lgd: float = LGD, ead: float = EAD,
     by = list(by or [])
     grid = grid or even_grid(*POLICY_PAIR_GRID)
     tt = threshold_table(scored, by, grid, sums=_el_sums(lgd, ead))
-    cands = _evaluate_pairs(_pair_table(tt, by, review_approval_rate), review_cost_per_applicant)
-    feasible = cands.where((F.col("total_approval_rate") >= min_approval_rate)
-                           & (F.col("portfolio_bad_rate") <= max_bad_rate))
-    return _cheapest(feasible, by)
+    return _cheapest_feasible(tt, by, review_cost_per_applicant, review_approval_rate, min_approval_rate, max_bad_rate)
+
+
+def policy_backtest(scored: DataFrame, period: str, lgd: float = LGD, ead: float = EAD,
+                    review_cost_per_applicant: float = REVIEW_COST, review_approval_rate: float = REVIEW_APPROVAL_RATE,
+                    min_approval_rate: float = MIN_APPROVAL_RATE, max_bad_rate: float = MAX_BAD_RATE, grid=None) -> DataFrame:
+    """Would the policy chosen on all earlier periods have kept its limits in each period?
+
+    One row per value of ``period`` but the first.  The thresholds are the
+    :func:`dual_threshold_policy` of the earlier periods, the rates are what they
+    give on the period's own rows.  All but ``period`` and ``applicant_count``
+    are null where no pair was feasible.
+
+    Rows are counted once, by period and threshold; everything else adds up
+    those few counts.  Later periods never change an earlier row.
+    """
+    grid = grid or even_grid(*POLICY_PAIR_GRID)
+    own = materialize(threshold_table(scored, [period], grid, sums=_el_sums(lgd, ead)))
+    before = Window.partitionBy("i").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ["n_below", "bad_below", "el_below", "n_total"]
+    earlier = own.select(period, "i", "threshold", *(F.sum(c).over(before).alias(c) for c in totals)).where("n_total is not null")
+    chosen = _cheapest_feasible(earlier, [period], review_cost_per_applicant, review_approval_rate, min_approval_rate,
+                                max_bad_rate).select(period, "auto_approve_threshold", "manual_review_threshold")
+    at = lambda name, threshold: own.select(period, F.col("threshold").alias(threshold), F.struct(*totals).alias(name))
+    a, r = F.col("a"), F.col("r")
+    reviewed = r["n_below"] - a["n_below"]
+    taken = F.floor(reviewed * F.lit(float(review_approval_rate))).cast("long")
+    approved = (a["n_below"] + taken).cast("double")
+    bad = a["bad_below"] + taken * F.coalesce(F.try_divide(r["bad_below"] - a["bad_below"], reviewed), F.lit(0.0))
+    rates = (chosen.join(at("a", "auto_approve_threshold"), [period, "auto_approve_threshold"])
+             .join(at("r", "manual_review_threshold"), [period, "manual_review_threshold"])
+             .select(period, "auto_approve_threshold", "manual_review_threshold", (approved / a["n_total"]).alias("approval_rate"),
+                     F.try_divide(bad, approved).alias("bad_rate")))
+    sizes = earlier.where("i = 0").select(period).join(own.where("i = 0").select(period, F.col("n_total").alias("applicant_count")), period)
+    kept = (F.col("approval_rate") >= min_approval_rate) & F.coalesce(F.col("bad_rate") <= max_bad_rate, F.lit(False))
+    return sizes.join(rates, period, "left").select(
+        period, "auto_approve_threshold", "manual_review_threshold", "applicant_count", "approval_rate", "bad_rate",
+        F.when(F.col("approval_rate").isNotNull(), kept).alias("within_limits"))
 
 
 def _unpivot_groups(scored: DataFrame, group_columns: list[str], keep_null: bool,

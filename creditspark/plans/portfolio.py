@@ -228,6 +228,12 @@ def population_stability_report(spark, data_dir, cut: str = "2025-07-01T00:00:00
     return out.select("reference_rows", "current_rows", "psi")
 
 
+def recalibrated_scores(spark, data_dir):
+    """The default rate that each model's scores really stand for."""
+    from creditspark.operators.calibration import recalibrate
+    return recalibrate(scored(spark, data_dir))
+
+
 def utc_month(timestamp: str):
     """The UTC calendar month as ``yyyy-MM``, whatever the session's time zone."""
     days = F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int")
@@ -248,6 +254,12 @@ def monthly_score_drift_report(spark, data_dir):
         .select("model_key", "month", "n", "mean_pd", "psi")
 
 
+def monthly_policy_backtest(spark, data_dir):
+    """Month by month: the policy chosen on the champion's earlier decisions, and whether it kept its limits."""
+    rows = dl.scored_rows(_log(spark, data_dir), _apps(spark, data_dir), model_keys=[CHAMPION], log_columns=["decided_at"])
+    return P.policy_backtest(rows.withColumn("month", utc_month("decided_at")), "month")
+
+
 def segment_report_job(spark, data_dir, min_segment_size: int = 1000):
     from creditspark.operators import monitoring as MO
     s = scored(spark, data_dir, extra_columns=MO.SEGMENT_COLUMNS)

@@ -52,6 +52,8 @@ JOBS = {
     "pos_cash_features": applicants.pos_cash_features_job,
     "installment_features": applicants.installment_features_job,
     "credit_card_features": applicants.credit_card_features_job,
+    "point_in_time_history": applicants.point_in_time_history,
+    "policy_backtest": portfolio.monthly_policy_backtest,
     "union_train_test": applicants.union_train_test_job,
     "balanced_class_weights": applicants.balanced_class_weights_job,
     "oot_split": applicants.oot_split_job,
