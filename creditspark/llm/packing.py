@@ -192,6 +192,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
                     [batch.column(0).slice(first, end - first).take(pa.array(document)), pa.array(piece.astype(np.int32)),
                      *map(pa.array, (start, length)), pa.array(sums, pa.int64()), pa.array(np.full(len(length), part)), pa.array(nth)],
                     ["id", "piece", "start", "length", "ids_crc32", "part", "nth"])
+        encoder.forget()  # the worker lives on, and later jobs need its memory
+        pa.default_memory_pool().release_unused()
 
     long = lambda name: T.StructField(name, T.LongType())
     return documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(pieces, T.StructType([

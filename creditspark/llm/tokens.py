@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 from creditspark.llm.text_batches import ragged_positions, text_bytes
 
-#: Words a worker remembers before it starts afresh (about 50 MB).
+#: Words a worker remembers before it starts afresh.
 WORDS_KEPT = 800_000
 #: New words handed to the tokenizer as one string.
 JOINED_WORDS = 250
@@ -61,9 +61,10 @@ class WordEncoder:
         self._bytes_of = np.zeros(self.vocabulary_size, np.int64)
         for token, i in vocabulary.items():  # a byte-level token has one character for each byte
             self._bytes_of[i] = len(token)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give up the remembered words (some 200 MB) until new texts come."""
         self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
@@ -101,7 +102,7 @@ class WordEncoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         if len(self._words) > WORDS_KEPT:
-            self._forget()
+            self.forget()
         starts = word_starts(data, offsets)
         bounds = np.append(starts, len(data)).astype(np.int64)
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
