@@ -9,7 +9,9 @@ from pyspark.sql.types import NumericType
 from creditspark.operators import features as FE
 from creditspark.operators import splits as SP
 from creditspark.operators.point_in_time import DatedHistory, features_as_of
+from creditspark.operators.preprocess import PROTECTED
 from creditspark.operators.proxies import proxy_associations
+from creditspark.operators.serving_skew import serving_skew
 from creditspark.session import materialize
 from creditspark.sources.tables import read_table
 
@@ -80,6 +82,14 @@ def point_in_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ]).drop("decided_on")
 
 
+def serving_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features whose values in scoring requests differ from those computed in batch for the same applicants."""
+    test = _test(spark, data_dir)
+    frame = FE.add_business_features(test).join(FE.auxiliary_features(test, histories(spark, data_dir)), "SK_ID_CURR", "left")
+    features = [c for c in frame.columns if c not in ("SK_ID_CURR", *PROTECTED)]
+    return serving_skew(read_table(spark, data_dir, "decision_requests"), frame, features)
+
+
 def protected_proxy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each numeric feature of the labelled applicants gives away a protected attribute."""
     train = _train(spark, data_dir)
