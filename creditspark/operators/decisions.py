@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditspark.operators.decision_log import (AUTO_APPROVE_T, MANUAL_REVIEW_T, decision_tier_expr,
                                                 violations_expr)
-from creditspark.operators.explain import attribute, reason_codes_expr
+from creditspark.operators.explain import LinearTerms, attribute, attribute_linear, reason_codes_expr
 from creditspark.sources.bundle import Bundle
 
 KEY = "SK_ID_CURR"
@@ -46,7 +46,8 @@ def decide(df: DataFrame, bundle: Bundle, key: str = KEY, keep: list[str] | None
     scored = x.select(*keep, "x", F.when(finite, pd_raw).otherwise(F.lit(0.0)).alias("pd_score"))
     names = F.array(*[F.lit(n) for n in pre.feature_names])
     if bundle.explainer is not None:
-        att = attribute(scored, bundle.explainer, "x", keep=[*keep, "pd_score"])
+        explain = attribute_linear if isinstance(bundle.explainer, LinearTerms) else attribute
+        att = explain(scored, bundle.explainer, "x", keep=[*keep, "pd_score"])
         codes = reason_codes_expr(names, F.col("attributions"), bundle.reason_mapper)
     else:
         att = scored.withColumn("attributions", F.lit(None).cast("array<double>"))

@@ -16,6 +16,8 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -257,6 +259,29 @@ def attribute(df: DataFrame, model: TreeEnsemble, features_col: str = "x", keep:
     return df.select(*keep, features_col).mapInPandas(run, schema)
 
 
+@dataclass
+class LinearTerms:
+    """A linear model's weight for each feature, on the log-odds scale, and the feature's mean over the training rows."""
+    weights: list[float]
+    means: list[float]
+
+
+def linear_terms(model: LogisticRegressionModel, vectors: DataFrame, features_col: str = "features") -> LinearTerms:
+    """The terms of a fitted logistic model; ``vectors`` are the rows it was trained on."""
+    means = vectors.select(Summarizer.mean(F.col(features_col))).first()[0]
+    return LinearTerms([float(w) for w in model.coefficients], [float(m) for m in means])
+
+
+def attribute_linear(df: DataFrame, terms: LinearTerms, features_col: str = "x", keep: list[str] | None = None,
+                     out_col: str = "attributions") -> DataFrame:
+    """Add each feature's attribution: its weight times its distance from the mean.
+
+    They add up to the row's log-odds less those of an average row.
+    """
+    distance = F.zip_with(F.col(features_col), F.lit(terms.means), lambda x, mean: x - mean)
+    return df.select(*(keep or [KEY]), F.zip_with(distance, F.lit(terms.weights), lambda d, weight: d * weight).alias(out_col))
+
+
 # ------------------------------------------------------------- reason codes
 
 def _ranked_pairs(names: Column, values: Column) -> Column:

@@ -14,9 +14,10 @@ from creditspark.operators import features as FE
 from creditspark.operators import models as MD
 from creditspark.operators import policy as P
 from creditspark.operators.decisions import check_responses, decide
+from creditspark.operators.explain import linear_terms
 from creditspark.plans import applicants, training
 from creditspark.session import materialize, scratch_path
-from creditspark.sources.bundle import load_bundle, save_bundle
+from creditspark.sources.bundle import checksums, load_bundle, publish_bundle, published_bundle, save_bundle
 from creditspark.sources.sinks import write_report_csv
 
 LOG = logging.getLogger(__name__)
@@ -73,29 +74,36 @@ def train_to_policy_job(spark, data_dir):
     return train_to_policy(spark, data_dir).policy
 
 
+def publish_baseline(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Train the logistic baseline and publish it in ``root`` with its explanation terms and cheapest feasible policy.
+
+    The policy is empty if no pair of thresholds is feasible.
+    """
+    dev = training.development_data(spark, data_dir)
+    train = dev.part("train")
+    fitted = MD.fit_model(train, "baseline")
+    scores = fitted.score(dev.part("valid"), keep=["TARGET"])
+    policy = P.dual_threshold_policy(scores.select(F.col("pd").alias("p"), F.col("TARGET").cast("int").alias("y"))).first()
+    names = ("auto_approve_threshold", "manual_review_threshold")
+    terms = linear_terms(fitted.members[0], fitted.preprocessor.transform(train, keep=[]))
+    return publish_bundle(spark, root, fitted, terms, DEFAULT_REASON_MAPPER, {n: policy[n] for n in names} if policy else {})
+
+
 def save_model_bundle_job(spark, data_dir):
-    """Train, save a bundle and list its manifest: one row per stored file."""
-    from creditspark.sources.bundle import checksums
-    run = train_to_policy(spark, data_dir)
-    if run.bundle_path is None:
-        return spark.createDataFrame([], "file string, md5 string")
-    return checksums(spark, run.bundle_path, exclude=())
+    """Train the baseline, publish its bundle and list what was stored: each file with its MD5."""
+    return checksums(spark, publish_baseline(spark, data_dir, scratch_path(spark, "models")), exclude=())
 
 
 def load_model_bundle_job(spark, data_dir):
-    """Train and save a bundle, then load it back (verifying version and
-    checksums) and report what was loaded."""
-    run = train_to_policy(spark, data_dir)
-    schema = "model_key string, version string, members int, n_features int, explainer_trees int, " \
-             "auto_approve_threshold double, manual_review_threshold double"
-    if run.bundle_path is None:
-        return spark.createDataFrame([], schema)
-    b = load_bundle(spark, run.bundle_path)
-    return spark.createDataFrame([(b.model.model_key, b.version, len(b.model.members),
-                                   len(b.model.preprocessor.feature_names),
-                                   len(b.explainer.roots) if b.explainer else 0,
-                                   b.policy.get("auto_approve_threshold"), b.policy.get("manual_review_threshold"))],
-                                 schema)
+    """Load the bundle that was published last, with its version, parts and checksums verified, and say what it holds."""
+    root = scratch_path(spark, "models")
+    publish_baseline(spark, data_dir, root)
+    b = load_bundle(spark, published_bundle(spark, root))
+    return spark.createDataFrame(
+        [(b.model.model_key, b.version, len(b.model.members), len(b.model.preprocessor.feature_names), len(b.reason_mapper),
+          b.policy.get("auto_approve_threshold"), b.policy.get("manual_review_threshold"))],
+        "model_key string, version string, members int, n_features int, reasons int, auto_approve_threshold double, "
+        "manual_review_threshold double")
 
 
 def score_applications(spark: SparkSession, data_dir: str, bundle_path: str,

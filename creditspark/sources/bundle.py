@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressionModel,
                                        RandomForestClassificationModel)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditspark.operators.explain import TreeEnsemble
+from creditspark.operators.explain import LinearTerms, TreeEnsemble
 from creditspark.operators.models import FittedModel
 from creditspark.operators.preprocess import Preprocessor
 
@@ -36,7 +38,7 @@ class BundleError(RuntimeError):
 class Bundle:
     version: str
     model: FittedModel
-    explainer: TreeEnsemble | None
+    explainer: TreeEnsemble | LinearTerms | None
     reason_mapper: dict[str, str]
     policy: dict[str, float] = field(default_factory=dict)
 
@@ -65,7 +67,7 @@ def checksums(spark: SparkSession, root: str, exclude: tuple[str, ...] = ("manif
     return files
 
 
-def save_bundle(spark: SparkSession, path: str, model: FittedModel, explainer: TreeEnsemble | None,
+def save_bundle(spark: SparkSession, path: str, model: FittedModel, explainer: TreeEnsemble | LinearTerms | None,
                 reason_mapper: dict[str, str], policy: dict[str, float] | None = None,
                 version: str = BUNDLE_VERSION) -> str:
     """Write the bundle folder and its manifest; returns ``path``."""
@@ -75,7 +77,9 @@ def save_bundle(spark: SparkSession, path: str, model: FittedModel, explainer: T
         m.write().overwrite().save(f"{path}/model/member_{i}")
     meta = {"model_key": model.model_key, "members": len(model.members), "params": model.params}
     write_text(spark, f"{path}/model_meta", json.dumps(meta))
-    if explainer is not None:
+    if isinstance(explainer, LinearTerms):
+        write_text(spark, f"{path}/explainer/meta", json.dumps(asdict(explainer)))
+    elif explainer is not None:
         spark.createDataFrame(_explainer_rows(explainer),
                               "node int, left int, right int, feature int, threshold double, value double, "
                               "cover double").coalesce(1).write.mode("overwrite").parquet(f"{path}/explainer/nodes")
@@ -126,7 +130,7 @@ def load_bundle(spark: SparkSession, path: str, expected_version: str = BUNDLE_V
     members = [loader.load(f"{path}/model/member_{i}") for i in range(int(meta["members"]))]
     fitted = FittedModel(meta["model_key"], pre, members, meta.get("params", {}))
     emeta = json.loads(read_text(spark, f"{path}/explainer/meta"))
-    explainer = None
+    explainer = LinearTerms(**emeta) if "weights" in emeta else None
     if emeta.get("roots"):
         nodes = spark.read.parquet(f"{path}/explainer/nodes").orderBy("node").toPandas()
         explainer = TreeEnsemble(roots=emeta["roots"], left=nodes["left"].to_numpy(),
@@ -140,4 +144,32 @@ def load_bundle(spark: SparkSession, path: str, expected_version: str = BUNDLE_V
     return Bundle(manifest["version"], fitted, explainer, mapper, policy)
 
 
-__all__ = ["Bundle", "BundleError", "load_bundle", "save_bundle", "verify_bundle"]
+def publish_bundle(spark: SparkSession, root: str, *parts, version: str = BUNDLE_VERSION) -> str:
+    """Save a bundle (``parts`` as for :func:`save_bundle`) in a folder of its own under ``root`` and point readers to it.
+
+    The pointer is written last, when the bundle is whole and its checksums
+    hold.  Readers that ask :func:`published_bundle` thus never meet half a
+    bundle: until then, and if the save fails, they get the one before.
+    """
+    name = uuid.uuid4().hex
+    path = save_bundle(spark, f"{root}/bundles/{name}", *parts, version=version)
+    verify_bundle(spark, path, version)
+    pointer = spark.range(1).select(F.lit(name).alias("bundle"), F.current_timestamp().alias("published_at"))
+    pointer.coalesce(1).write.mode("append").parquet(f"{root}/published")
+    return path
+
+
+def published_bundle(spark: SparkSession, root: str) -> str:
+    """The folder of the bundle that was published last."""
+    try:
+        last = spark.read.schema("bundle string, published_at timestamp").parquet(f"{root}/published").orderBy(F.desc("published_at")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    if last is None:
+        raise BundleError(f"no bundle is published in {root}")
+    return f"{root}/bundles/{last['bundle']}"
+
+
+__all__ = ["Bundle", "BundleError", "load_bundle", "publish_bundle", "published_bundle", "save_bundle", "verify_bundle"]
