@@ -52,12 +52,15 @@ def solve_configurations(counts: np.ndarray, room: int) -> list[tuple[tuple[int,
     start in proportion to length, and a length that is served less than others
     gets dearer.  Each update fills sequences of the highest price, found by the
     knapsack table for every length at once, in whole numbers.  What rounding
-    leaves over is packed best-fit, longest first.
+    leaves over is packed best-fit, longest first.  Early updates leave more over,
+    among it the short pieces that fill gaps, so the rest is packed after the
+    first, second, fourth, ... update as well, and the fewest sequences count.
     """
     left = counts.astype(np.int64).copy()
     price = np.arange(room + 1) / room
     used: Counter = Counter()
-    for _ in range(PASSES):
+    fewest, found, least = math.inf, [], -(-int(counts @ np.arange(room + 1)) // room)
+    for update in range(PASSES):
         before = left.copy()
         present = np.flatnonzero(left)
         if not len(present):
@@ -79,7 +82,14 @@ def solve_configurations(counts: np.ndarray, room: int) -> list[tuple[tuple[int,
         left = np.array(stock, np.int64)
         served = 1 - left[present] / before[present]
         price[present] *= np.exp(RATE * (served.mean() - served))
-    return [*used.items(), *best_fit(left, room)]
+        if (update + 1) & update == 0 or update == PASSES - 1 or not left.any():
+            whole = [*used.items(), *best_fit(left, room)]
+            needed = sum(times for _, times in whole)
+            if needed < fewest:
+                fewest, found = needed, whole
+            if needed == least:
+                break
+    return found
 
 
 def best_fit(counts: np.ndarray, room: int) -> list[tuple[tuple[int, ...], int]]:
