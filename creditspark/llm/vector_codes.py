@@ -198,8 +198,9 @@ def vector_codes(table: DataFrame, id_column: str = "vec_id", vector_column: str
     Rows without an id and vectors that are null, empty or hold a null or
     non-finite component take no part.  Neither do vectors whose length differs
     from that of the smallest id's, and such as exceed 2^26 after scaling.  A
-    length that ``parts`` does not divide is refused.  Repeated rows count as often as they appear; with fewer vectors than ``entries`` the
-    codebooks are smaller; an empty table gives no rows.
+    length that ``parts`` does not divide is refused.  Repeated rows count as
+    often as they appear; with fewer vectors than ``entries`` the codebooks are
+    smaller; an empty table gives no rows.
     """
     scaled = F.transform("vector", lambda x: F.floor(x * scale).cast("long"))
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) * scale < LARGEST))
