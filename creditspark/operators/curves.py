@@ -11,9 +11,6 @@
   positives, negatives, and cumulative TP / FP for "predict default when
   p >= score".  Every rank metric (AUC, AP, KS, ROC / PR / KS curves) is an
   aggregate over this one table.
-* :func:`exact_quantiles` -- order statistics with linear interpolation,
-  selected by running counts over distinct values (no per-group buffering of
-  all values on one executor).
 * :func:`threshold_table` -- the threshold histogram: one scan buckets each
   row against a fixed grid, then cumulative sums per grid point, so sweeps
   over 40 or 99 thresholds cost one aggregation instead of one pass each.
@@ -124,39 +121,6 @@ def rank_metrics(st: DataFrame, by: list[str]) -> DataFrame:
              F.col("_ks.t").alias("ks_threshold"))
 
 
-def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float],
-                    n_ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Exact quantiles at ``probs`` per group, linearly interpolated between
-    order statistics at position ``q x (m - 1)`` of the ``m`` non-null values.
-
-    Returns ``by..., qi (index into probs), q, m, value``.
-    """
-    vals = materialize(df.where(F.col(value).isNotNull())
-                       .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_n")))
-    run = running_totals(vals, by, ["_v"], ["_n"], descending=False, n_ranges=n_ranges)
-    sizes = vals.groupBy(*by).agg(F.sum("_n").alias("m"))
-    qs = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(probs)])
-    targets = (sizes.select(*by, "m", F.explode(qs).alias("_t"))
-               .select(*by, "m", "_t.qi", "_t.q")
-               .withColumn("pos", F.col("q") * (F.col("m") - 1).cast("double"))
-               .withColumn("lo", F.floor("pos").cast("long"))
-               .withColumn("hi", F.ceil("pos").cast("long"))
-               .withColumn("frac", F.col("pos") - F.col("lo").cast("double")))
-    ranks = targets.select(*by, "qi", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("lo").alias("k")),
-        F.struct(F.lit(1).alias("side"), F.col("hi").alias("k")))).alias("_k")).select(*by, "qi", "_k.*")
-    cond = [run[c] == ranks[c] for c in by] + [
-        (run["cum__n"] - run["_n"] <= ranks["k"]), (ranks["k"] < run["cum__n"])]
-    picked = (run.join(F.broadcast(ranks), on=cond, how="inner")
-              .select(*[run[c] for c in by], ranks["qi"], ranks["side"], run["_v"]))
-    stat = picked.groupBy(*by, "qi").agg(
-        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("v_hi"))
-    return (targets.join(stat, on=[*by, "qi"], how="inner")
-            .select(*by, "qi", "q", "m",
-                    (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("value")))
-
-
 def threshold_table(scored: DataFrame, by: list[str], grid: list[float], p: str = "p",
                     sums: dict[str, Column] | None = None) -> DataFrame:
     """For each group and grid point ``i``: ``n_below`` (rows with p < grid[i])

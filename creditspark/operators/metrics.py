@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from creditspark.functions.arith import rate
 from creditspark.functions.grids import COST_GRID, even_grid
-from creditspark.operators.curves import (counted, exact_quantiles, rank_metrics, row_count, running_totals,
-                                          score_table, threshold_table)
+from creditspark.operators.curves import (counted, rank_metrics, row_count, running_totals, score_table,
+                                          threshold_table)
+from creditspark.operators.quantiles import exact_quantiles
 
 BY = ["model_key"]
 EPS = 2.0 ** -52
@@ -133,6 +134,7 @@ def calibration_table(scored: DataFrame, by=None, n_bins: int = 10) -> DataFrame
     """
     by = _by(by)
     probs = [k / n_bins for k in range(n_bins + 1)]
+    scored = counted(scored, by)
     q = exact_quantiles(scored, by, "p", probs)
     edges = q.groupBy(*by).agg(F.array_sort(F.array_distinct(F.collect_list("value"))).alias("_e"))
     p = F.col("p")
@@ -143,8 +145,8 @@ def calibration_table(scored: DataFrame, by=None, n_bins: int = 10) -> DataFrame
     rows = scored.join(F.broadcast(edges), on=by, how="inner").withColumn(
         "bin", F.when(single, F.lit("nan")).otherwise(idx.cast("string")))
     return rows.groupBy(*by, "bin").agg(
-        F.count("*").alias("count"), F.avg("p").alias("mean_predicted"),
-        F.avg(F.col("y").cast("double")).alias("observed_rate"),
+        F.sum("row_count").alias("count"), _mean(scored, F.col("p")).alias("mean_predicted"),
+        _mean(scored, F.col("y").cast("double")).alias("observed_rate"),
         F.min("p").alias("min_predicted"), F.max("p").alias("max_predicted"))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 from creditspark.operators.policy import FAIRNESS_COLUMNS
 from creditspark.functions.arith import rate
-from creditspark.operators.curves import counted, exact_quantiles, rank_metrics, score_table
+from creditspark.operators.curves import counted, rank_metrics, row_count, score_table
 from creditspark.operators.metrics import brier_score, log_loss
+from creditspark.operators.quantiles import exact_quantiles
 
 PSI_EPS = 1e-6
 N_BINS = 10
@@ -67,14 +68,14 @@ def psi(ref: DataFrame, cur: DataFrame, edges: DataFrame, by: list[str], edge_by
 
     ``ref`` and ``edges`` are keyed by ``edge_by`` (a subset of ``by``); shares
     are bin counts over each side's non-null total (over max(total, 1)),
-    floored at ``eps`` and not renormalised.  When ``by == edge_by`` every
+    floored at ``eps`` and not renormalised.  Rows count as often as their ``row_count`` says.  When ``by == edge_by`` every
     group with reference values gets a row, even with no current values.
     """
     e = F.broadcast(edges)
     rc = (ref.where(F.col(value).isNotNull()).join(e, on=edge_by).withColumn("bin", _bin_index(value))
-          .groupBy(*edge_by, "bin").agg(F.count("*").alias("rn")))
+          .groupBy(*edge_by, "bin").agg(F.sum(row_count(ref)).alias("rn")))
     cc = (cur.where(F.col(value).isNotNull()).join(e, on=edge_by).withColumn("bin", _bin_index(value))
-          .groupBy(*by, "bin").agg(F.count("*").alias("cn")))
+          .groupBy(*by, "bin").agg(F.sum(row_count(cur)).alias("cn")))
     if list(by) == list(edge_by):
         rexp = rc
     else:

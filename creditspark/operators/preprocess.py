@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditspark.operators.curves import exact_quantiles
+from creditspark.operators.quantiles import exact_quantiles
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"

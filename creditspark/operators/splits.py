@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from creditspark.operators.policy import FAIRNESS_COLUMNS
 from creditspark.functions.hashing import seeded_hash
-from creditspark.operators.curves import exact_quantiles, running_totals
+from creditspark.operators.curves import running_totals
+from creditspark.operators.quantiles import exact_quantiles
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditspark.operators import decision_log as dl
 from creditspark.operators import metrics as M
 from creditspark.operators import policy as P
+from creditspark.session import materialize
 from creditspark.sources.tables import read_table
 
 CHAMPION = "champion"
@@ -221,7 +222,8 @@ def population_stability_report(spark, data_dir, cut: str = "2025-07-01T00:00:00
     from creditspark.operators import monitoring as MO
     d = dl.valid_scores(_log(spark, data_dir).where(F.col("model_key") == CHAMPION), ["decided_at"])
     side = F.when(F.col("decided_at") < F.to_timestamp(F.lit(cut)), "ref").otherwise("cur")
-    x = d.select(F.lit(1).alias("_g"), side.alias("side"), F.col("pd_score").alias("x"))
+    x = materialize(d.groupBy(F.lit(1).alias("_g"), side.alias("side"), F.col("pd_score").alias("x"))
+                    .agg(F.count("*").alias("row_count")))
     ref, cur = x.where("side = 'ref'"), x.where("side = 'cur'")
     edges = MO.drift_edges(ref, ["_g"])
     out = MO.psi(ref, cur, edges, ["_g"], ["_g"])
@@ -243,13 +245,15 @@ def utc_month(timestamp: str):
 def monthly_score_drift_report(spark, data_dir):
     """Per model and UTC month: volume, mean PD and PSI against the model's first month."""
     from creditspark.operators import monitoring as MO
-    d = dl.valid_scores(_log(spark, data_dir), ["decided_at"]).select(
-        "model_key", utc_month("decided_at").alias("month"), F.col("pd_score").alias("x"))
+    d = materialize(dl.valid_scores(_log(spark, data_dir), ["decided_at"])
+                    .groupBy("model_key", utc_month("decided_at").alias("month"), F.col("pd_score").alias("x"))
+                    .agg(F.count("*").alias("row_count")))
     first = d.groupBy("model_key").agg(F.min("month").alias("month"))
-    ref = d.join(F.broadcast(first), on=["model_key", "month"]).select("model_key", "x")
+    ref = d.join(F.broadcast(first), on=["model_key", "month"]).select("model_key", "x", "row_count")
     edges = MO.drift_edges(ref, ["model_key"])
     drift = MO.psi(ref, d, edges, ["model_key", "month"], ["model_key"])
-    level = d.groupBy("model_key", "month").agg(F.count("*").alias("n"), F.avg("x").alias("mean_pd"))
+    level = d.groupBy("model_key", "month").agg(
+        F.sum("row_count").alias("n"), (F.sum(F.col("x") * F.col("row_count")) / F.sum("row_count")).alias("mean_pd"))
     return level.join(drift.select("model_key", "month", "psi"), on=["model_key", "month"], how="left") \
         .select("model_key", "month", "n", "mean_pd", "psi")
 
