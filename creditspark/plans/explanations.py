@@ -79,13 +79,17 @@ def predict_pd_job(spark, data_dir):
                     (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("pd_score"))
 
 
-def attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per applicant: attribution array (feature order of TREE_FEATURES), margin, base value, PD."""
-    x = tree_inputs(spark, data_dir).select("SK_ID_CURR", F.array("x0", "x1").alias("x"))
-    att = EX.attribute(x, EX.fixed_tree(), "x", keep=["SK_ID_CURR"])
+def explained(inputs: DataFrame) -> DataFrame:
+    """Attributions of :func:`tree_inputs` rows: an array in the order of TREE_FEATURES, with margin, base value and PD."""
+    att = EX.attribute(inputs.select("SK_ID_CURR", F.array("x0", "x1").alias("x")), EX.fixed_tree(), "x", keep=["SK_ID_CURR"])
     return att.withColumn("pd_score", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
 
 
+def attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributions of every unlabelled applicant."""
+    return explained(tree_inputs(spark, data_dir))
+
+
 def tree_attributions_job(spark, data_dir):
     att = attributions(spark, data_dir)
     return EX.long_attributions(att, TREE_FEATURES, keep=["SK_ID_CURR", "base_value"]) \
@@ -107,11 +111,14 @@ def reason_codes_job(spark, data_dir):
 
 
 def riskiest_explanation_job(spark, data_dir):
-    """The highest-PD unlabelled applicant (smallest id among ties) with keyword reason codes."""
-    att = attributions(spark, data_dir)
-    top = att.orderBy(F.col("pd_score").desc(), F.col("SK_ID_CURR").asc()).limit(1)
-    return top.select("SK_ID_CURR", F.col("pd_score").alias("predicted_default_pd"),
-                      EX.keyword_codes_expr(_names(), F.col("attributions")).alias("reason_codes"))
+    """The highest-PD unlabelled applicant (smallest id among ties) with keyword reason codes.
+
+    Scores alone choose the applicant, so only that one is explained.
+    """
+    x = tree_inputs(spark, data_dir)
+    riskiest = x.orderBy(EX.fixed_tree_margin(F.col("x0"), F.col("x1")).desc(), F.col("SK_ID_CURR").asc()).limit(1)
+    return explained(riskiest).select("SK_ID_CURR", F.col("pd_score").alias("predicted_default_pd"),
+                                      EX.keyword_codes_expr(_names(), F.col("attributions")).alias("reason_codes"))
 
 
 def explanation_records(spark: SparkSession, data_dir: str) -> DataFrame:
