@@ -12,13 +12,15 @@ from __future__ import annotations
 import math
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditspark.operators import preprocess as PP
@@ -33,11 +35,12 @@ ROWS_PER_PARTITION = 200_000
 # Boosted-tree champion defaults (tree count, learning rate, leaves, sampling, class balance).
 CHAMPION_DEFAULTS = {
     "n_estimators": 900, "learning_rate": 0.03, "num_leaves": 64, "min_child_samples": 20,
-    "subsample": 0.85, "colsample_bytree": 0.85, "reg_alpha": 0.5, "reg_lambda": 1.0, "min_split_gain": 0.0,
+    "subsample": 0.85, "colsample_bytree": 0.85, "min_split_gain": 0.0,
 }
 FOREST_DEFAULTS = {"n_estimators": 800, "min_samples_leaf": 5, "max_depth": 30}
 BASELINE_DEFAULTS = {"reg": 1e-4, "max_iter": 25}
-# Tuning search space: (low, high, kind, step).
+# Tuning search space: (low, high, kind, step).  Spark's boosted trees have no
+# penalties on leaf weights, so none are drawn.
 SEARCH_SPACE = {
     "n_estimators": (500, 1400, "int", 100),
     "learning_rate": (0.015, 0.08, "log", None),
@@ -45,8 +48,6 @@ SEARCH_SPACE = {
     "min_child_samples": (20, 300, "int", 1),
     "subsample": (0.6, 1.0, "float", None),
     "colsample_bytree": (0.6, 1.0, "float", None),
-    "reg_alpha": (0.001, 10.0, "log", None),
-    "reg_lambda": (0.001, 20.0, "log", None),
     "min_split_gain": (0.0, 0.5, "float", None),
 }
 MODEL_KEYS = ("baseline", "champion", "forest")
@@ -221,11 +222,27 @@ def draw_params(rng: random.Random) -> dict:
     return out
 
 
-def budgeted_trials(n_trials: int, timeout_s: float, seed: int = 42):
-    """Yield (trial, params) until the trial count or time budget runs out."""
+def side_by_side(spark: SparkSession, work, items, at_once: int) -> list:
+    """``work`` of each item in order, up to ``at_once`` of them running as Spark jobs at the same time.
+
+    Trees grow in many small jobs, one after another; a cluster that one model
+    leaves idle can fit several.  The first error ends the call.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(work), items))
+
+
+def search(spark: SparkSession, evaluate, n_trials: int, timeout_s: float, seed: int = 42,
+           at_once: int = 4) -> list[tuple[int, dict, object]]:
+    """``(trial, params, evaluate(params))`` of every trial that began within the time budget.
+
+    Trial ``i`` draws the same parameters however many run at once.
+    """
     rng = random.Random(seed)
-    t0 = time.monotonic()
-    for i in range(n_trials):
-        if time.monotonic() - t0 > timeout_s:
-            return
-        yield i, draw_params(rng)
+    drawn = [(i, draw_params(rng)) for i in range(n_trials)]
+    end = time.monotonic() + timeout_s
+
+    def run(trial):
+        return (*trial, evaluate(trial[1])) if time.monotonic() < end else None
+
+    return [done for done in side_by_side(spark, run, drawn, at_once) if done is not None]

@@ -8,6 +8,7 @@ once per job because the learners read it several times.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,20 +148,22 @@ def native_importance_job(spark, data_dir, params=None, top_n: int = 30, report_
 
 # ---------------------------------------------------- cross-validation, tuning
 
-def cv_objective(train: DataFrame, params: dict, requested_folds: int = 5, seed: int = 42) -> DataFrame:
+def cv_objective(train: DataFrame, params: dict | None = None, requested_folds: int = 5, seed: int = 42) -> DataFrame:
     """0.7 x mean fold average precision + 0.3 x mean fold ROC AUC.
 
     Each fold refits preprocessing and the champion (seed + fold) on the other
-    folds; the out-of-fold scores of all folds are measured in one plan.
+    folds.  The folds are fitted side by side, and the out-of-fold scores of all
+    folds are measured in one plan.
     """
     folded = materialize(stratified_folds(train, requested_folds, seed=seed))
     k = folded.agg(F.max("fold")).first()[0] + 1
-    scores = None
-    for f in range(k):
-        fit = MD.fit_model(folded.where(F.col("fold") != f).drop("fold"), "champion", params, seeds=(seed + f,))
-        s = fit.score(folded.where(F.col("fold") == f), keep=["SK_ID_CURR", "TARGET"]).select(
-            F.lit(f).alias("fold"), "SK_ID_CURR", F.col("pd").alias("p"), F.col("TARGET").cast("int").alias("y"))
-        scores = s if scores is None else scores.unionByName(s)
+
+    def score(fold: int) -> DataFrame:
+        fit = MD.fit_model(folded.where(F.col("fold") != fold).drop("fold"), "champion", params, seeds=(seed + fold,))
+        return fit.score(folded.where(F.col("fold") == fold), keep=["SK_ID_CURR", "TARGET"]).select(
+            F.lit(fold).alias("fold"), "SK_ID_CURR", F.col("pd").alias("p"), F.col("TARGET").cast("int").alias("y"))
+
+    scores = reduce(DataFrame.unionByName, MD.side_by_side(train.sparkSession, score, range(k), k))
     rs = M.ranking_summary(scores, by=["fold"])
     return rs.agg(F.count("*").cast("int").alias("n_folds"),
                   F.avg("average_precision").alias("mean_average_precision"),
@@ -175,9 +178,10 @@ def cv_objective_job(spark, data_dir, params=None, folds: int = 5):
 
 def tune_champion(spark: SparkSession, train: DataFrame, n_trials: int = 60, timeout_s: float = 3600.0,
                   folds: int = 5, row_cap: int = 120_000, seed: int = 42,
-                  enabled: bool = True) -> DataFrame:
+                  enabled: bool = True, at_once: int = 4) -> DataFrame:
     """Random search over the champion's parameters within a trial and time
-    budget, each trial scored by :func:`cv_objective` on a stratified row cap.
+    budget, each trial scored by :func:`cv_objective` on a stratified row cap;
+    ``at_once`` trials run at the same time.
 
     Returns ``(trial, params, objective, is_best)``; no rows when disabled.
     """
@@ -185,10 +189,8 @@ def tune_champion(spark: SparkSession, train: DataFrame, n_trials: int = 60, tim
     if not enabled:
         return spark.createDataFrame([], schema)
     sample = materialize(stratified_row_cap(train, row_cap, seed=seed))
-    results = []
-    for trial, params in MD.budgeted_trials(n_trials, timeout_s, seed):
-        obj = cv_objective(sample, params, folds, seed).first()["objective"]
-        results.append((trial, params, float(obj) if obj is not None else None))
+    results = MD.search(spark, lambda params: cv_objective(sample, params, folds, seed).first()["objective"],
+                        n_trials, timeout_s, seed, at_once)
     best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], -r[0]), default=None)
     rows = [(t, p, o, best is not None and t == best[0]) for t, p, o in results]
     return spark.createDataFrame(rows, schema)
