@@ -53,6 +53,9 @@ CREATIVE_COMMONS = {
     "by nc nd": "attribution non ?commercial no ?deriv(?:ative)?s?"}
 CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
+#: Short names that stand with a version (``GPLv3``, ``LGPL-2.1``, ``Apache-2.0``); each is its family's label too.
+SHORT_NAMES = ("apache", "gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "cddl", "eupl")
+
 GRANT = "(?:licen[cs]ed|released|distributed|available|published|offered) under (?:the )?(?:terms of (?:the )?)?"
 
 
@@ -70,24 +73,32 @@ def license_rules() -> list[Rule]:
     """All signature rules, strongest first."""
     rules = []
 
-    def add(label: str, keyword: str, name: str, version: str | None, identifier: str) -> None:
-        number = "" if version is None else " (?:version |v )?" + version.removesuffix(".0").replace(".", " ") + (
+    def add(label: str, keyword: str, name: str, version: str | None, identifier: str | None) -> None:
+        number = "" if version is None else " (?:version |v ?)?" + version.removesuffix(".0").replace(".", " ") + (
             "(?: 0)?" if version.endswith(".0") else "")
         label = label if version is None else f"{label}-{version}"
         later = "(?: or (?:any )?later(?: version)?)?" if version else ""
-        rules.append(Rule(label, "spdx", f"spdx license identifier {identifier}", 1.0))
+        if identifier:
+            rules.append(Rule(label, "spdx", f"spdx license identifier {identifier}", 1.0))
         rules.append(Rule(label, keyword, GRANT + name + number + later, 0.95 if version else 0.9))
         rules.append(Rule(label, keyword, name + number + later, 0.8 if version else 0.6))
 
     for label, keyword, name, versions in FAMILIES:
         for version in (*versions, None):
             add(label, keyword, name, version, " ".join([label, *(version or "").split(".")]).strip())
+            if version and label in SHORT_NAMES:
+                major, minor = version.split(".")
+                # A bare "Apache 2" may be the server, as is every name with a third number.
+                rest = "(?: 0)?" if minor == "0" and label != "apache" else f" {minor}"
+                rules.append(Rule(f"{label}-{version}", label, f"{label} ?(?:version |v ?)?{major}{rest}(?! [0-9])", 0.75))
     for code, spelt in CREATIVE_COMMONS.items():
         for version in (*CREATIVE_COMMONS_VERSIONS, None):
             label, words = "cc-" + code.replace(" ", "-"), "cc " + code
             add(label, " cc ", words, version, " ".join([words, *(version or "").split(".")]).strip())
-            add(label, "creative commons", "creative commons " + spelt, version, "creative commons " + code)
-    rules += [Rule("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?", 0.8),
+            add(label, "creative commons", "creative commons " + spelt, version, None)
+    rules += [Rule("mit", "under", GRANT + "mit", 0.7), Rule("bsd-2-clause", "bsd", "bsd 2 clause(?: license)?", 0.8),
+              Rule("bsd-3-clause", "bsd", "bsd 3 clause(?: license)?", 0.8),
+              Rule("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?", 0.8),
               Rule("public-domain", "public domain", "(?:dedicated to|released into|in) the public domain", 0.7),
               Rule("proprietary", "proprietary", "proprietary and confidential", 0.7),
               Rule("proprietary", "without", "(?:may|must) not be (?:copied|reproduced|distributed)(?: \\S+){0,6} without", 0.6),

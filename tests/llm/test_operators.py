@@ -230,6 +230,14 @@ def test_license_phrases_and_rules(spark):
         assert 0 <= got[i]["score"] <= 1
 
 
+def test_short_license_names(spark):
+    texts = {"GPLv3": "gpl-3.0", "under GPL v2.0 or": "gpl-2.0", "LGPL-2.1": "lgpl-2.1", "(Apache-2.0)": "apache-2.0", "Licensed under MIT.": "mit",
+             "BSD 3-Clause License": "bsd-3-clause", "the BSD-2-Clause": "bsd-2-clause", "GNU General Public License v2.0": "gpl,gpl-2.0",
+             "Mozilla Public License, v. 2.0": "mpl-2.0", "apache 20 gpl 31 mitten under": "", "Apache 2.4.1 is a server": ""}
+    rows = license_scan.scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert {t: r["labels"] for t, r in zip(texts, rows)} == texts
+
+
 def test_license_texts_without_a_name(spark):
     texts = {
         "mit": 'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal',
