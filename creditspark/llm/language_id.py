@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,17 +120,24 @@ def fit_language_model(documents: DataFrame, id_column: str = "doc_id", text_col
                     batch.column(0).slice(first, end - first).filter(pa.array(known)),
                     pa.array([row.tobytes() for row in logs], pa.binary())], ["language", "logs"])
 
-    found = sample.select("language", "text").mapInArrow(vectors, "language string, logs binary").toPandas()
-    if found.empty:
+    found = sample.select("language", "text").mapInArrow(vectors, "language string, logs binary").toArrow()
+    if not len(found):
         return LanguageModel([], np.ones(FEATURES, np.float32), np.zeros((0, 1, FEATURES), np.float32), np.zeros(0))
-    logs = np.frombuffer(b"".join(found["logs"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    idf = (np.log((1 + len(logs)) / (1 + (logs > 0).sum(axis=0))) + 1).astype(np.float32)
-    unit = _unit(logs * idf)
-    languages = sorted(found["language"].unique())
-    centroids = np.stack([_centroids(unit[(found["language"] == x).to_numpy()], CENTROIDS_PER_LANGUAGE)
-                          for x in languages]).astype(np.float32)
-    own = [(unit[(found["language"] == x).to_numpy()] @ centres.T).max(axis=1) for x, centres in zip(languages, centroids)]
-    return LanguageModel(languages, idf, centroids, NEAR_ENOUGH * np.array([np.quantile(near, OUTLIERS) for near in own]))
+    languages = sorted(found["language"].unique().to_pylist())
+
+    def logs_of(language: str) -> np.ndarray:
+        rows = found.filter(pc.equal(found["language"], language))["logs"]
+        return np.frombuffer(b"".join(x for chunk in rows.chunks for x in chunk.to_pylist()), np.float16).reshape(-1, FEATURES)
+
+    # One language at a time: all vectors together, as numbers to calculate with, take ten times the table's memory.
+    used = sum((logs_of(x) > 0).sum(axis=0) for x in languages)
+    idf = (np.log((1 + len(found)) / (1 + used)) + 1).astype(np.float32)
+    centroids, least = [], []
+    for language in languages:
+        unit = _unit(logs_of(language).astype(np.float32) * idf)
+        centroids.append(_centroids(unit, CENTROIDS_PER_LANGUAGE).astype(np.float32))
+        least.append(NEAR_ENOUGH * np.quantile((unit @ centroids[-1].T).max(axis=1), OUTLIERS))
+    return LanguageModel(languages, idf, np.stack(centroids), np.array(least))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",

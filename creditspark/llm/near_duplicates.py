@@ -1,8 +1,8 @@
-"""Near-duplicate documents: SuperMinHash signatures, banding, exact verification, union-find."""
+"""Near-duplicate documents: SuperMinHash signatures, banding, parity sketches, exact verification, union-find."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,26 @@ SLOTS = 163
 SHINGLE_BYTES = 2 << 20
 #: Shingles, over all sets, on either side of a block that one task compares.
 BLOCK_SHINGLES = 1 << 16
+#: Sketches on either side of such a block, and 64-bit words in a sketch.
+BLOCK_SKETCHES, SKETCH_WORDS = 1 << 12, 8
+#: Bits of the table that tells which ids may be among the wanted ones.
+FILTER_BITS = 1 << 24
+
+
+def may_be_listed(rows: DataFrame, id_column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose id may be among ``ids``, and those whose id surely is not.
+
+    Only the first part has to be joined, so most texts need no shuffle where few
+    ids are listed.  The ids are hashed to the bits of a table that goes to every
+    executor; it has at most ``FILTER_BITS`` bits, however many ids there are.
+    """
+    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    place = lambda column: (bit(column) % 64).cast("int")
+    words = (ids.toDF("id").groupBy(F.floor(bit("id") / 64).alias("_word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place("id"))).alias("_bits")))
+    told = rows.withColumn("_word", F.floor(bit(id_column) / 64)).join(F.broadcast(stored(words, "listed")), "_word", "left")
+    listed = F.coalesce(F.getbit("_bits", place(id_column)) == 1, F.lit(False))
+    return told.where(listed).select(rows.columns), told.where(~listed).select(rows.columns)
 
 
 def _digests(text: np.ndarray, shingle: np.ndarray, n: int) -> list[pa.Array]:
@@ -35,8 +55,26 @@ def _digests(text: np.ndarray, shingle: np.ndarray, n: int) -> list[pa.Array]:
     return digests
 
 
+def parity_sketches(text: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """``n x SKETCH_WORDS`` words: each bit says whether an odd number of a text's shingles hash to it.
+
+    A shingle that two sets share changes the same bit of both, so two sketches
+    differ in at most as many bits as there are shingles in only one of the sets.
+    """
+    bit = mixed(shingle + np.uint64(3)) % np.uint64(64 * SKETCH_WORDS)
+    words = np.zeros(n * SKETCH_WORDS, np.uint64)
+    np.bitwise_xor.at(words, text * SKETCH_WORDS + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return words.reshape(n, SKETCH_WORDS)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """Each row of a table of 64-bit words as a list."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]),
+                                    pa.array(rows.ravel().view(np.int64)))
+
+
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: id, set size, two digests of the whole set, and the hash of each band."""
+    """Per row: id, set size, two digests of the whole set, the hash of each band, and the set's sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,18 +87,17 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                     band = mixed(band * np.uint64(31) + signature[:, :, row])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, n), pa.array(np.bincount(text, minlength=n)), *_digests(text, shingle, n),
-                    pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS),
-                                             pa.array(band.ravel().view(np.int64)))],
-                    ["id", "n_shingles", "digest_a", "digest_b", "bands"])
+                    _lists(band), _lists(parity_sketches(text, shingle, n))],
+                    ["id", "n_shingles", "digest_a", "digest_b", "bands", "sketch"])
 
     return docs.mapInArrow(sign, T.StructType([
         T.StructField("id", docs.schema[0].dataType), T.StructField("n_shingles", T.LongType()),
         T.StructField("digest_a", T.LongType()), T.StructField("digest_b", T.LongType()),
-        T.StructField("bands", T.ArrayType(T.LongType()))]))
+        T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.LongType()))]))
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """``(id, shingles)``: each text's whole shingle set."""
+def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``(id, shingles)``: the whole shingle set of each text whose id is ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,8 +108,23 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                     batch.column(0).slice(first, end - first),
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle.view(np.int64)))], ["id", "shingles"])
 
-    return docs.mapInArrow(sets, T.StructType([
+    wanted = stored(wanted.toDF("id").distinct(), "wanted")
+    found = may_be_listed(docs, "id", wanted)[0].join(wanted, "id", "left_semi").mapInArrow(sets, T.StructType([
         T.StructField("id", docs.schema[0].dataType), T.StructField("shingles", T.ArrayType(T.LongType()))]))
+    return stored(found, "sets")
+
+
+def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)``, other columns kept, whose sizes and sketches do not rule out that they are similar enough.
+
+    Sets of S shingles together and D in only one of them have a similarity of
+    (S - D) / (S + D).  Sizes and sketches show the least that D can be.
+    """
+    side = lambda x: classes.select(F.col("class").alias(x), F.col("n_shingles").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    differing = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
+    apart = F.greatest(differing.cast("long"), F.abs(F.col("size_a") - F.col("size_b")))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((F.col("size_a") + F.col("size_b")) * (100 - percent) >= apart * (100 + percent)).select(pairs.columns))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -123,18 +175,33 @@ def joining_links(loose: pa.Table, members: pa.Table, percent: int) -> list[tupl
     return found
 
 
-def _links_across(shared: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between classes that share a band but are in different components so far.
-
-    In each band's bucket, the classes outside its largest component are
-    compared with all its classes.  Both sides are dealt into blocks of bounded
-    size by a hash, and only links leave a block, never pairs.
+def plausible_rows(loose: pa.Table, members: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which loose and which member rows may be similar enough to a row of another part on the other side, by size and sketch."""
+    asked, held = np.zeros(len(loose), bool), np.zeros(len(members), bool)
+    if not len(loose) or not len(members):
+        return asked, held
+    (sketches, sizes, part), (others, other_sizes, other_part) = (
+        (t.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS), t.column("n_shingles").to_numpy(),
+         t.column("part").to_numpy()) for t in (loose, members))
+    for row in range(len(loose)):
+        differing = np.bitwise_count(others ^ sketches[row]).sum(axis=1, dtype=np.int64)
+        apart = np.maximum(differing, np.abs(other_sizes - sizes[row]))
+        near = ((other_sizes + sizes[row]) * (100 - percent) >= apart * (100 + percent)) & (other_part != part[row])
+        asked[row] = near.any()
+        held |= near
+    return asked, held
+
+
+def _across(parts: DataFrame, weight: str, most: int, values: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table],
+            result: T.StructType) -> DataFrame:
+    """Compare classes of different parts in each band's bucket: those outside its largest part with all its classes.
+
+    Both sides are dealt into blocks of about ``most`` by ``weight``, by a hash,
+    and ``compare`` gets the ``values`` of two blocks at a time.
     """
     bucket = ["band", "value"]
-    parts = (shared.join(components.toDF("class", "part"), "class", "left")
-             .select(*bucket, "class", "n_shingles", F.coalesce("part", "class").alias("part")))
-    blocks = lambda weight: F.ceil(weight / BLOCK_SHINGLES).cast("int")
-    mixed_buckets = (parts.groupBy(*bucket, "part").agg(F.sum("n_shingles").alias("weight")).groupBy(*bucket)
+    blocks = lambda total: F.ceil(total / most).cast("int")
+    mixed_buckets = (parts.groupBy(*bucket, "part").agg(F.sum(weight).alias("weight")).groupBy(*bucket)
                      .agg(F.max_by("part", F.struct("weight", "part")).alias("main"),
                           F.sum("weight").alias("weight"), F.max("weight").alias("main_weight"))
                      .where("weight > main_weight")
@@ -147,17 +214,45 @@ def _links_across(shared: DataFrame, components: DataFrame, sets: DataFrame, per
 
     def side(rows: DataFrame, member_block: Column, loose_block: Column) -> DataFrame:
         rows = rows.withColumn("member_block", member_block).withColumn("loose_block", loose_block)
-        rows = rows.join(sets.toDF("class", "shingles"), "class").select(*key, "class", "part", "shingles")
+        rows = rows.select(*key, "class", "part").join(values, "class")
         return rows.toDF(*rows.columns).groupBy(key)
 
+    return (side(members.where("part <> main"), every("member_blocks"), own("loose_blocks"))
+            .cogroup(side(members, own("member_blocks"), every("loose_blocks"))).applyInArrow(compare, result))
+
+
+def _links_across(shared: DataFrame, components: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
+                  percent: int) -> DataFrame:
+    """Links between classes that share a band but are in different components so far.
+
+    Sketches first tell which classes may have such a link in a bucket; only
+    their whole sets are then compared.  Only links leave a block, never pairs.
+    """
+    parts = (shared.select("band", "value", "class", "n_shingles").join(components.toDF("class", "part"), "class", "left")
+             .withColumn("part", F.coalesce("part", "class")).withColumn("one", F.lit(1)))
+    kind = classes.schema["class"].dataType
+
+    def sift(loose: pa.Table, members: pa.Table) -> pa.Table:
+        return pa.concat_tables(t.filter(pa.array(near)).select(["band", "value", "class"])
+                                for t, near in zip((loose, members), plausible_rows(loose, members, percent)))
+
     def compare(loose: pa.Table, members: pa.Table) -> pa.Table:
         found = np.array(joining_links(loose, members, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": loose.column("class").take(found[:, 0]), "b": members.column("class").take(found[:, 1])})
 
-    kind = sets.schema["id"].dataType
-    return (side(members.where("part <> main"), every("member_blocks"), own("loose_blocks"))
-            .cogroup(side(members, own("member_blocks"), every("loose_blocks")))
-            .applyInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])))
+    near = stored(_across(parts, "one", BLOCK_SKETCHES, classes.select("class", "n_shingles", "sketch"), sift,
+                          shared.select("band", "value", "class").schema).distinct(), "near")
+    pair = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
+    if near.isEmpty():
+        return docs.sparkSession.createDataFrame([], pair)
+    sets = _sets(docs, near.select("class"), size).withColumnRenamed("id", "class")
+    # Near copies meet in many bands: of buckets with the same classes, one is enough.
+    digests = [F.bit_xor(F.xxhash64("class", F.lit(seed))).alias(f"digest_{seed}") for seed in (1, 2)]
+    once = (near.groupBy("band", "value").agg(F.count("*").alias("size"), *digests).groupBy("size", "digest_1", "digest_2")
+            .agg(F.min(F.struct("band", "value")).alias("bucket")).select("bucket.*"))
+    near = near.join(once, ["band", "value"], "left_semi")
+    return stored(_across(parts.join(near, ["band", "value", "class"], "left_semi"), "n_shingles", BLOCK_SHINGLES, sets, compare, pair),
+                  "links")
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -172,6 +267,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     each with the centre it shares most bands with, then with its other centres,
     and last, where a band still holds several components, across those, in
     blocks.  Every pair of a band is thus compared or already joined; none is capped.
+    Whole sets are compared only where set sizes and sketches leave a link possible.
 
     Texts that are null, empty or blank have no shingles and are linked with
     nothing.  A repeated row is a copy of itself: all its rows get the same
@@ -182,17 +278,17 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     signed = stored(_signatures(docs, shingle_words), "signatures")
     key = ["n_shingles", "digest_a", "digest_b"]
     classes = stored(signed.where("n_shingles > 0 and id is not null").groupBy(key)
-                     .agg(F.min("id").alias("class"), F.first("bands").alias("bands")), "classes")
+                     .agg(F.min("id").alias("class"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
 
     members = classes.select(F.posexplode("bands").alias("band", "value"), "class", "n_shingles")
     centres = (members.groupBy("band", "value")
                .agg(F.min_by("class", F.xxhash64("class", "band")).alias("centre"), F.count("*").alias("size"))
                .where("size > 1").drop("size"))
     shared = stored(members.join(centres, ["band", "value"]), "buckets")
-    stars = stored(shared.where("class <> centre").groupBy(F.col("class").alias("a"), F.col("centre").alias("b"))
-                   .agg(F.count("*").alias("votes")), "stars")
-    sets = stored(_sets(docs.join(shared.select(F.col("class").alias("id")).distinct(), "id", "left_semi"),
-                        shingle_words), "sets")
+    stars = (shared.where("class <> centre").groupBy(F.col("class").alias("a"), F.col("centre").alias("b"))
+             .agg(F.count("*").alias("votes")))
+    stars = stored(_plausible(stars, classes, percent), "stars")
+    sets = _sets(docs, stars.select("a").union(stars.select("b")), shingle_words)
 
     nearest = stars.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b"))
     links = stored(_confirmed(nearest, sets, percent), "links")
@@ -203,7 +299,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         links = links.union(more)
         components = connected_components(links)
 
-    rest = stored(_links_across(shared, components, sets, percent), "links")
+    rest = _links_across(shared, components, classes, docs, shingle_words, percent)
     if not rest.isEmpty():
         components = connected_components(links.union(rest))
 
@@ -240,7 +336,9 @@ def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", tex
     an id that have equal shingle sets.
     """
     groups = stored(near_duplicate_groups(documents, id_column, text_column), "groups")
-    kept = documents.join(groups.where("not kept").select(id_column), id_column, "left_anti").select(documents.columns)
+    dropped = groups.where("not kept").select(id_column)
+    unsure, others = may_be_listed(documents, id_column, dropped)
+    kept = unsure.join(dropped, id_column, "left_anti").select(documents.columns).union(others)
     unclear = stored(groups.where("kept").groupBy(id_column).agg(F.count("*").alias("rows"))
                      .where((F.col("rows") > 1) | F.col(id_column).isNull()).select(id_column), "unclear")
     if unclear.isEmpty():

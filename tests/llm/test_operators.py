@@ -16,7 +16,8 @@ from creditspark.llm.components import connected_components
 from creditspark.llm.language_id import fit_language_model, identify_languages, in_known_languages
 from creditspark.llm.license_texts import TEXT_SIGNATURES
 from creditspark.llm.metric_tree import top_inner_products
-from creditspark.llm.near_duplicates import joining_links, near_duplicate_groups, without_near_duplicates
+from creditspark.llm.near_duplicates import (joining_links, near_duplicate_groups, parity_sketches, plausible_rows,
+                                             without_near_duplicates)
 from creditspark.llm.prefix_forest import nearest_by_cosine
 from creditspark.llm.quality_net import fit_quality_net, of_good_quality, score_quality
 from creditspark.llm.shingles import shingle_sets, super_minhash
@@ -111,6 +112,43 @@ def test_signatures_estimate_similarity():
     assert abs((signature[0] == signature[1]).mean() - 450 / 750) < 0.12
 
 
+def test_sketches_rule_out_no_similar_set():
+    random = np.random.default_rng(6)
+    base = random.integers(0, 1 << 48, 900).astype(np.uint64)
+    sets = [np.unique(np.append(base[k:k + 400], random.integers(0, 1 << 48, k % 40))) for k in range(0, 500, 10)]
+    text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    sketches = parity_sketches(text, np.concatenate(sets).astype(np.uint64), len(sets))
+    table = pa.table({"sketch": pa.array(list(sketches.view(np.int64)), pa.list_(pa.int64())), "n_shingles": [len(s) for s in sets],
+                      "part": list(range(len(sets)))})
+    similar, left = 0, 0
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        shared = len(np.intersect1d(sets[i], sets[j]))
+        near = 100 * shared >= 80 * (len(sets[i]) + len(sets[j]) - shared)
+        asked, held = plausible_rows(table.slice(i, 1), table.slice(j, 1), 80)
+        assert asked[0] == held[0] >= near
+        similar, left = similar + near, left + asked[0]
+    assert 50 < similar <= left < 300  # of 1,225 pairs
+
+
+def test_ids_that_are_not_listed_need_no_join(spark, monkeypatch):
+    rows = spark.range(1000).withColumn("text", F.lit("x")).union(spark.createDataFrame([(None, "x")], "id long, text string"))
+    for bits, least in ((1 << 24, 901), (64, 0)):
+        monkeypatch.setattr(near_duplicates, "FILTER_BITS", bits)
+        listed, others = near_duplicates.may_be_listed(rows, "id", spark.range(0, 1000, 10))
+        others = {r["id"] for r in others.collect()}
+        assert len(others) >= least and not others & set(range(0, 1000, 10)) and listed.count() + len(others) == 1001
+
+
+def test_texts_that_only_share_a_band_are_not_compared_as_whole_sets(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(near_duplicates, "_sets", lambda docs, wanted, size, whole=near_duplicates._sets:
+                        compared.append(wanted.distinct().count()) or whole(docs, wanted, size))
+    common = words(120, 1)
+    texts = [f"{common} {words(120, s)}" for s in range(2, 42)]  # a third of two texts' shingles is shared
+    got = near_duplicate_groups(documents(spark, [*texts, texts[0] + " more"]), shingle_words=2)
+    assert got.where("not kept").count() == 1 and sum(compared) == 2
+
+
 def test_links_in_a_block_join_the_same_parts_as_all_pairs():
     random = np.random.default_rng(5)
     sets = [np.flatnonzero(random.random(24) < 0.9) for _ in range(60)]
