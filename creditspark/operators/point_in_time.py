@@ -12,7 +12,9 @@ holds.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from creditspark.operators.features import KEY
 
 DAY = "_day"
+#: History rows, at most, whose days one task sums up; a single applicant's days stay together.
+ROWS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -67,14 +71,17 @@ def features_as_of(decisions: DataFrame, day: str, histories: list[DatedHistory]
     decisions = decisions.withColumn(DAY, F.col(day).cast("double"))
     days = decisions.select(key, DAY).where(F.col(key).isNotNull() & F.col(DAY).isNotNull()).distinct().withColumn("_asked", F.lit(True))
     merges = {"_asked": "max"}
+    known_rows = [decisions, *(history.rows for history in histories)]
+    parts = math.ceil(reduce(DataFrame.union, [rows.select(F.lit(1)) for rows in known_rows]).count() / ROWS_PER_PARTITION)
     for history in histories:
         totals = history.totals()
         merges |= {name: merge for name, (_, merge) in totals.items()}
         dated = history.rows.where(F.col(key).isNotNull() & F.col(history.day).isNotNull())
         days = days.unionByName(dated.groupBy(key, F.col(history.day).cast("double").alias(DAY)).agg(
             *(total.alias(name) for name, (total, _) in totals.items())), allowMissingColumns=True)
-    # Dealt out by applicant once, for the merge of the histories and for the running totals.
-    merged = days.repartition(key).groupBy(key, DAY).agg(*(getattr(F, merge)(name).alias(name) for name, merge in merges.items()))
+    # Dealt out by applicant once, for the merge of the histories and for the running totals.  The number of parts follows
+    # the rows: days shuffle in few bytes but take far more memory in a task, so parts of equal bytes would be too large.
+    merged = days.repartition(max(1, parts), key).groupBy(key, DAY).agg(*(getattr(F, merge)(name).alias(name) for name, merge in merges.items()))
     earlier = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
     known = merged.select(key, DAY, "_asked", *(getattr(F, merge)(name).over(earlier).alias(name)
                                                 for name, merge in merges.items() if name != "_asked")).where("_asked")

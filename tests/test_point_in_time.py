@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from creditspark.operators import point_in_time
 from creditspark.operators.point_in_time import DatedHistory, features_as_of
 
 DECISIONS = [(1, "now", 0.0), (1, "early", -10.0), (1, "early too", -10.0), (2, "now", 0.0), (None, "no applicant", 0.0), (1, "no day", None)]
@@ -39,3 +40,12 @@ def test_decisions_meet_no_single_history_rows(spark):
     rows = spark.range(20000).select(F.lit(1).cast("long").alias("SK_ID_CURR"), (-(F.col("id") % 50) - 1).cast("double").alias("days"))
     found = features_as_of(rows.select("SK_ID_CURR", "days"), "days", [DatedHistory(rows, "h", "days", {})])
     assert found.agg(F.max("h_record_count"), F.count("*")).first() == (19600, 20000)
+
+
+def test_more_history_takes_more_tasks_not_larger_ones(spark, monkeypatch, capsys):
+    monkeypatch.setattr(point_in_time, "ROWS_PER_PARTITION", 1000)
+    rows = spark.range(10000).select("id", F.lit(-1.0).alias("days"))
+    found = features_as_of(rows, "days", [DatedHistory(rows, "h", "days", {})], key="id")
+    found.explain()
+    assert ", 20), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert found.count() == 10000
