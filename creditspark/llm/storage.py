@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from creditspark.session import stored
 
-from creditspark.session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table under ``spark.checkpoint.dir`` and read it back.
-
-    This computes the rows once for several readers and cuts the lineage: a lost
-    executor costs a reread of the table, not the work behind it.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

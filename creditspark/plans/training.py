@@ -18,7 +18,7 @@ from creditspark.operators import metrics as M
 from creditspark.operators import models as MD
 from creditspark.operators.splits import stratified_folds, stratified_row_cap
 from creditspark.plans import applicants
-from creditspark.session import materialize
+from creditspark.session import materialize, stored
 from creditspark.sources.bundle import write_text
 
 
@@ -31,11 +31,11 @@ class DevelopmentData:
 
 
 def development_data(spark: SparkSession, data_dir: str, seed: int = 42, row_cap: int = 0) -> DevelopmentData:
-    """The labelled modelling frame with its split, materialised once."""
+    """The labelled modelling frame with its split, stored once by column: most passes of a fit need few columns."""
     labelled, _ = FE.split_by_origin(applicants.modeling_frame(spark, data_dir))
     splits = applicants.modeling_splits(spark, data_dir, seed=seed, row_cap=row_cap).select("SK_ID_CURR", "split")
     rows = labelled.join(splits, on="SK_ID_CURR", how="inner")
-    return DevelopmentData(materialize(rows))
+    return DevelopmentData(stored(rows, "development"))
 
 
 def scored_frame(scores: DataFrame, model_key: str) -> DataFrame:

@@ -77,3 +77,8 @@ def test_diagnostics_of_both_splits(spark):
     assert sum(v for (split, _), v in cells.items() if split == "valid") == 10
     assert sum(v for (split, _), v in cells.items() if split == "oot") == 6
     assert cells["valid", "1/0"] == cells["oot", "1/0"] == 0
+
+
+def test_passes_over_development_data_read_only_their_columns(spark, sf001, capsys):
+    training.development_data(spark, sf001).rows.select("TARGET").explain()
+    assert "ReadSchema: struct<TARGET:int>" in capsys.readouterr().out
