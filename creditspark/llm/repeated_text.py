@@ -25,8 +25,10 @@ from creditspark.llm.text_batches import ragged_positions, text_blocks, text_byt
 
 #: Bytes of an anchor, and of text whose anchors are found at a time (less than 2^22).
 ANCHOR_BYTES, PART_BYTES = 20, 1 << 20
-#: Bytes of text whose segments meet in one group, and bytes of segments in one index.
-GROUP_BYTES, INDEX_BYTES = 16 << 20, 4 << 20
+#: Bytes of text whose segments meet in one group, and bytes of segments in one index (which takes some 80 times as much memory).
+GROUP_BYTES, INDEX_BYTES = 16 << 20, 1 << 20
+#: A group's anchors are judged in so many parts (a power of two), one after another.
+ANCHOR_PARTS = 8
 #: Anchors with this many different segments in a sample of so many bytes are common.  The sample has about 1.6 million
 #: segments, so at most 100,000 anchors are, and any other has few of all segments.
 COMMON_SEGMENTS, SAMPLE_BYTES = 16, 64 << 20
@@ -146,16 +148,22 @@ def _judged(group: pa.Table) -> pa.Table:
     flat = {name: group.column(name).combine_chunks().flatten().to_numpy() for name in _LISTS}
     repeated = np.repeat(group.column("repeated").to_numpy(zero_copy_only=False),
                          group.column("anchor").combine_chunks().value_lengths().to_numpy())
-    later = {name: values[repeated] for name, values in flat.items()}
-    found, new = _first_of_each({name: values[~repeated] for name, values in flat.items()})
-    start = np.flatnonzero(np.append(True, found["anchor"][1:] != found["anchor"][:-1])[:len(new)])
-    compared = new
-    if len(new):
-        compared = new & np.repeat(np.add.reduceat(new, start, dtype=np.int64) > 1, np.diff(np.append(start, len(new))))
-    rows = {name: np.concatenate([later[name], found[name][~new], found[name][compared]]) for name in _LISTS}
-    certain = np.arange(len(rows["id"])) < len(rows["id"]) - compared.sum()
-    return pa.table({**{name: rows[name] for name in ("id", "version", "start", "windows")},
-                     "anchor": pa.array(rows["anchor"], mask=certain)})
+    part = (flat["anchor"].view(np.uint64) >> np.uint64(32)) % np.uint64(ANCHOR_PARTS)
+
+    def judge(of_part: np.ndarray) -> pa.Table:
+        first, again = of_part & ~repeated, of_part & repeated
+        later = {name: values[again] for name, values in flat.items()}
+        found, new = _first_of_each({name: values[first] for name, values in flat.items()})
+        start = np.flatnonzero(np.append(True, found["anchor"][1:] != found["anchor"][:-1])[:len(new)])
+        compared = new
+        if len(new):
+            compared = new & np.repeat(np.add.reduceat(new, start, dtype=np.int64) > 1, np.diff(np.append(start, len(new))))
+        rows = {name: np.concatenate([later[name], found[name][~new], found[name][compared]]) for name in _LISTS if name != "content"}
+        certain = np.arange(len(rows["id"])) < len(rows["id"]) - compared.sum()
+        return pa.table({**{name: rows[name] for name in ("id", "version", "start", "windows")},
+                         "anchor": pa.array(rows["anchor"], mask=certain)})
+
+    return pa.concat_tables([judge(part == i) for i in range(ANCHOR_PARTS)])
 
 
 def _segment_texts(docs: DataFrame, judged: DataFrame, length: int) -> DataFrame:
@@ -207,7 +215,7 @@ def _spans_from_index(length: int) -> Callable[[pa.Table], pa.Table]:
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for top, end, data, offsets in text_blocks(batch.column(1)):
+        for top, end, data, offsets in text_blocks(batch.column(1), PART_BYTES):
             spans = batch.column(2).slice(top, end - top)
             start, stop = (column.to_numpy() for column in spans.flatten().flatten())
             own = np.repeat(offsets[:-1], spans.value_lengths().to_numpy())

@@ -1,6 +1,9 @@
 """Removal of repeated passages, compared with a plain search for every string."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creditspark.llm import repeated_text
@@ -67,3 +70,36 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     rows = [(1, text), (1, text), (2, text), (None, text), (None, text)]
     got = sorted((r[0] or 0, r["n_removed"]) for r in without_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == [(0, 0), (0, 0), (1, 0), (1, 0), (2, len(text))]
+
+
+def peak_of(work):
+    """The most bytes that numpy held at once for ``work()``, and its result."""
+    tracemalloc.start()
+    try:
+        result = work()
+        return tracemalloc.get_traced_memory()[1], result
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_group_is_judged_in_little_memory():
+    random, n = np.random.default_rng(3), 200_000
+    anchor = random.integers(-2**63, 2**63 - 1, n // 2).repeat(2)
+    content = np.where(np.arange(n) // 2 % 2, anchor, np.arange(n))  # every other anchor stands in two different segments
+    columns = {"anchor": anchor, "content": content, "id": np.arange(n), "version": np.zeros(n, np.int64),
+               "start": np.zeros(n, np.int64), "windows": np.ones(n, np.int64)}
+    lists = pa.array([0, n], pa.int32())
+    group = pa.table({"group": [0], "repeated": [False],
+                      **{name: pa.ListArray.from_arrays(lists, pa.array(values)) for name, values in columns.items()}})
+    most, judged = peak_of(lambda: repeated_text._judged(group))
+    assert most < 1.5 * n * 8 * len(columns)
+    compared = judged.filter(judged["anchor"].is_valid())
+    assert sorted(compared["id"].to_pylist()) == [i for i in range(n) if i // 2 % 2 == 0]
+    assert sorted(judged.filter(judged["anchor"].is_null())["id"].to_pylist()) == [i for i in range(n) if i // 2 % 2 and i % 2]
+
+
+def test_an_index_takes_a_bounded_part_of_a_tasks_memory():
+    text = np.random.default_rng(4).integers(97, 123, repeated_text.INDEX_BYTES).astype(np.uint8)
+    ends = np.arange(256, len(text) + 1, 256)
+    most, _ = peak_of(lambda: repeats_earlier(text, ends, 100))
+    assert most < 128 << 20
