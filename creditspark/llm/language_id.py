@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditspark.llm.learning_rows import is_held_out, sample_per_label
-from creditspark.llm.text_batches import LOWER, text_blocks
+from creditspark.llm.text_batches import LOWER, release_memory, text_blocks
 
 UNKNOWN = "und"
 #: Hashed features: the two- and three-byte sequences of a text's letters and word ends.
@@ -154,6 +154,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), *_judged(model, batch.column(1))],
                                              ["id", "lang_pred", "score", "similarity", "rejected"])
+        release_memory()
 
     kind = documents.schema[id_column].dataType
     out = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
@@ -179,6 +180,7 @@ def in_known_languages(documents: DataFrame, model: LanguageModel, text_column:
         for batch in batches:
             rejected = _judged(model, batch.column(at))[-1].to_numpy(zero_copy_only=False)
             yield batch.filter(pa.array(~rejected))
+        release_memory()
 
     return documents.mapInArrow(keep, documents.schema)
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from creditspark.llm.components import connected_components
 from creditspark.llm.shingles import mixed, shingle_sets, super_minhash
 from creditspark.llm.storage import stored
-from creditspark.llm.text_batches import text_blocks
+from creditspark.llm.text_batches import release_memory, text_blocks
 
 #: 32 bands of 5 rows: a pair at similarity 0.8 shares no band once in 300,000 pairs.
 BANDS, ROWS = 32, 5
@@ -89,6 +89,7 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                     batch.column(0).slice(first, n), pa.array(np.bincount(text, minlength=n)), *_digests(text, shingle, n),
                     _lists(band), _lists(parity_sketches(text, shingle, n))],
                     ["id", "n_shingles", "digest_a", "digest_b", "bands", "sketch"])
+        release_memory()
 
     return docs.mapInArrow(sign, T.StructType([
         T.StructField("id", docs.schema[0].dataType), T.StructField("n_shingles", T.LongType()),
@@ -107,6 +108,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, end - first),
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingle.view(np.int64)))], ["id", "shingles"])
+        release_memory()
 
     wanted = stored(wanted.toDF("id").distinct(), "wanted")
     found = may_be_listed(docs, "id", wanted)[0].join(wanted, "id", "left_semi").mapInArrow(sets, T.StructType([
@@ -323,6 +325,7 @@ def _one_of_each_set(documents: DataFrame, id_column: str, text_column: str, siz
                 yield pa.RecordBatch.from_arrays([
                     *batch.slice(first, end - first).columns, pa.array(np.bincount(text, minlength=end - first)),
                     *_digests(text, shingle, end - first)], [*batch.schema.names, *key])
+        release_memory()
 
     told = documents.mapInArrow(digest, T.StructType([*documents.schema, *(T.StructField(k, T.LongType()) for k in key)]))
     alone = F.col(id_column).isNull() & (F.col("set_size") == 0)

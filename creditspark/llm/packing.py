@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditspark.llm.storage import stored
-from creditspark.llm.text_batches import ragged_positions, text_blocks
+from creditspark.llm.text_batches import ragged_positions, release_memory, text_blocks
 from creditspark.llm.tokens import ENCODE_BYTES, word_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -203,7 +203,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
                      *map(pa.array, (start, length)), pa.array(sums, pa.int64()), pa.array(np.full(len(length), part)), pa.array(nth)],
                     ["id", "piece", "start", "length", "ids_crc32", "part", "nth"])
         encoder.forget()  # the worker lives on, and later jobs need its memory
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     long = lambda name: T.StructField(name, T.LongType())
     return documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(pieces, T.StructType([

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditspark.llm.text_batches import text_blocks
-from creditspark.llm.tokens import ENCODE_BYTES, word_encoder
+from creditspark.llm.tokens import word_encoder
 from creditspark.session import scratch_path
 
 END_OF_DOCUMENT = 2
+#: Bytes of text whose ids make one segment.
+SEGMENT_BYTES = 4 << 20
 
 #: Control byte -> bytes taken by each of its four ids.
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
@@ -75,7 +77,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, id_column
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, segment = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, end, data, offsets in text_blocks(batch.column(1), ENCODE_BYTES):
+            for first, end, data, offsets in text_blocks(batch.column(1), SEGMENT_BYTES):
                 ids, bounds = encoder.encode(data, offsets)
                 ids = np.insert(ids, bounds[1:], end_id)
                 counts = np.diff(bounds) + 1

@@ -8,6 +8,7 @@ whole text in one call.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -15,14 +16,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from creditspark.llm.text_batches import ragged_positions, text_bytes
+from creditspark.llm.text_batches import ragged_positions, text_blocks, text_bytes
 
-#: Words a worker remembers before it starts afresh.
-WORDS_KEPT = 800_000
+#: Words a worker remembers before it gives up the rare ones.
+WORDS_KEPT = 200_000
 #: New words handed to the tokenizer as one string.
 JOINED_WORDS = 250
 #: Bytes of text encoded at a time.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 1 << 20
+#: Bytes of new words that the tokenizer gets in one call.
+TOKENIZER_BYTES = 1 << 18
 
 _ASCII_SPACE = np.zeros(256, bool)
 _ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -54,6 +57,8 @@ class WordEncoder:
     """Encodes blocks of texts with one tokenizer file, remembering words it has seen."""
 
     def __init__(self, path: str):
+        # Spark already runs a task on each core; threads of the tokenizer's own would each hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         vocabulary = self._tokenizer.get_vocab()
@@ -64,16 +69,33 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        """Give up the remembered words (some 200 MB) until new texts come."""
+        """Give up the remembered words until new texts come."""
         self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
+        self._blocks = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Give up the words that stood in one block only: most never come again."""
+        often = np.flatnonzero(self._blocks > 1)
+        if len(often) > WORDS_KEPT // 2:
+            self.forget()
+            return
+        lengths = np.diff(self._ends)[often]
+        self._ids = self._ids[ragged_positions(self._ends[often], lengths)]
+        self._words, self._ends = self._words.take(pa.array(often)), np.append(0, np.cumsum(lengths))
+        self._blocks = np.ones(len(often), np.int64)
 
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts.cast(pa.large_string()).to_pylist(),
-                                                                    add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum())), lengths
+        """All ids and each text's number of them.  The tokenizer's own results take some hundred bytes an id, so few texts
+        at a time are given to it."""
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for first, end, _, _ in text_blocks(texts, TOKENIZER_BYTES):
+            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(
+                texts.slice(first, end - first).cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths[-1].sum())))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _learn(self, words: pa.Array) -> None:
         """Encode new words: those that a space sets apart many at a time, the rest singly."""
@@ -102,7 +124,7 @@ class WordEncoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         if len(self._words) > WORDS_KEPT:
-            self.forget()
+            self._forget_rare()
         starts = word_starts(data, offsets)
         bounds = np.append(starts, len(data)).astype(np.int64)
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
@@ -114,7 +136,10 @@ class WordEncoder:
             self._learn(new)
             added = pc.index_in(new, value_set=self._words[before:])
             known = pc.replace_with_mask(known, known.is_null(), pc.add(added, pa.scalar(before, pa.int32())))
-        at = known.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
+        known = known.to_numpy(zero_copy_only=False)
+        self._blocks = np.append(self._blocks, np.zeros(len(self._words) - len(self._blocks), np.int64))
+        self._blocks[known] += 1
+        at = known[coded.indices.to_numpy()]
         first = self._ends[at]
         lengths = self._ends[at + 1] - first
         ids = self._ids[ragged_positions(first, lengths)]

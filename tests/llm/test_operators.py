@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from creditspark.llm import license_scan, mixing, near_duplicates, packing, token_files, url_filter, vector_search
+from creditspark.llm import license_scan, mixing, near_duplicates, packing, token_files, tokens, url_filter, vector_search
 from creditspark.llm.components import connected_components
 from creditspark.llm.language_id import fit_language_model, identify_languages, in_known_languages
 from creditspark.llm.license_texts import TEXT_SIGNATURES
@@ -208,6 +208,32 @@ def test_words_encode_like_whole_texts(tokenizer):
     assert (ids == 50256).sum() == 6  # <|endoftext|> in a text is the special token
 
 
+def test_new_words_reach_the_tokenizer_a_few_at_a_time(tokenizer):
+    encoder, calls = tokens.WordEncoder(TOKENIZER), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(sum(len(t) for t in texts))
+            return real.encode_batch_fast(texts, **options)
+
+    real, encoder._tokenizer = encoder._tokenizer, Counted()
+    text = " ".join(f"w{i * 7919}x" for i in range(100_000))
+    ids, _ = encoder.encode(*text_bytes(pa.array([text])))
+    assert ids.tolist() == tokenizer(text)
+    assert sum(calls) >= len(text) - 1 and max(calls) <= 1 << 18
+
+
+def test_words_that_come_again_are_kept_when_rare_ones_go(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 100)
+    encoder = tokens.WordEncoder(TOKENIZER)
+    for block in range(8):
+        text = "first " + " ".join(f"common{i}" for i in range(20)) + " " + " ".join(f"rare{block}x{i}" for i in range(40))
+        ids, _ = encoder.encode(*text_bytes(pa.array([text])))
+        assert ids.tolist() == tokenizer(text)
+        assert len(encoder._words) <= 100 + 61
+        assert block == 0 or b" common7" in encoder._words.to_pylist()[:61]
+
+
 @pytest.mark.parametrize("ids", [[], [5], [70000, 3, 3, 3], list(range(70000)) + [1] * 9])
 def test_ids_survive_coding(ids):
     assert token_files.decode_ids(*token_files.encode_ids(np.array(ids, np.uint32)), len(ids)).tolist() == ids
