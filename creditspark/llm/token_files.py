@@ -25,6 +25,8 @@ from creditspark.session import scratch_path
 END_OF_DOCUMENT = 2
 #: Bytes of text whose ids make one segment.
 SEGMENT_BYTES = 4 << 20
+#: Words a worker remembers: more memory than packing takes, for less work.
+WORDS_KEPT = 800_000
 
 #: Control byte -> bytes taken by each of its four ids.
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
@@ -75,7 +77,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, id_column
                .repartitionByRange("id").sortWithinPartitions("id"))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, segment = word_encoder(tokenizer, WORDS_KEPT), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1), SEGMENT_BYTES):
                 ids, bounds = encoder.encode(data, offsets)

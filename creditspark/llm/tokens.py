@@ -56,7 +56,8 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encodes blocks of texts with one tokenizer file, remembering words it has seen."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, words_kept: int | None = None):
+        self._words_kept = words_kept or WORDS_KEPT
         # Spark already runs a task on each core; threads of the tokenizer's own would each hold memory of their own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -78,7 +79,7 @@ class WordEncoder:
     def _forget_rare(self) -> None:
         """Give up the words that stood in one block only: most never come again."""
         often = np.flatnonzero(self._blocks > 1)
-        if len(often) > WORDS_KEPT // 2:
+        if len(often) > self._words_kept // 2:
             self.forget()
             return
         lengths = np.diff(self._ends)[often]
@@ -123,7 +124,7 @@ class WordEncoder:
         """All ids of the block's texts, and each text's ``n + 1`` offsets into them."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        if len(self._words) > WORDS_KEPT:
+        if len(self._words) > self._words_kept:
             self._forget_rare()
         starts = word_starts(data, offsets)
         bounds = np.append(starts, len(data)).astype(np.int64)
@@ -148,6 +149,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, words_kept: int | None = None) -> WordEncoder:
     """The worker's encoder for a tokenizer file."""
-    return WordEncoder(path)
+    return WordEncoder(path, words_kept)
