@@ -27,6 +27,8 @@ from creditspark.llm.text_batches import ragged_positions, text_blocks, text_byt
 ANCHOR_BYTES, PART_BYTES = 20, 1 << 20
 #: Bytes of text whose segments meet in one group, and bytes of segments in one index (which takes some 80 times as much memory).
 GROUP_BYTES, INDEX_BYTES = 16 << 20, 1 << 20
+#: Windows of common anchors in one group: each is a segment, so they can outnumber all others.
+GROUP_WINDOWS = 1 << 20
 #: A group's anchors are judged in so many parts (a power of two), one after another.
 ANCHOR_PARTS = 8
 #: Anchors with this many different segments in a sample of so many bytes are common.  The sample has about 1.6 million
@@ -87,21 +89,24 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int, common: np.ndar
     return text, start - offsets[text], count, anchor.view(np.int64), content.view(np.int64)
 
 
-def _common_anchors(docs: DataFrame, share: float, length: int) -> np.ndarray:
-    """Anchors that stand in many different segments, from a sample of documents.  They decide how windows are dealt
-    out, never what is found."""
+def _common_anchors(docs: DataFrame, share: float, length: int) -> tuple[np.ndarray, int]:
+    """Anchors that stand in many different segments, and about how many windows have them, from a sample of documents.
+    They decide how windows are dealt out, never what is found."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(2), PART_BYTES):
                 for _, part, bounds in _parts(data, offsets, length):
-                    *_, anchor, content = segments(part, bounds, length, np.zeros(0, np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content)], ["anchor", "content"])
+                    *_, windows, anchor, content = segments(part, bounds, length, np.zeros(0, np.int64))
+                    yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(windows)],
+                                                     ["anchor", "content", "windows"])
 
     draw = F.pmod(F.xxhash64("version", F.lit("sample")), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    found = docs.where(draw < share).mapInArrow(find, "anchor long, content long").distinct()
-    rows = found.groupBy("anchor").count().where(F.col("count") >= COMMON_SEGMENTS).select("anchor").toArrow()
-    return np.sort(rows.column("anchor").to_numpy())
+    found = (docs.where(draw < share).mapInArrow(find, "anchor long, content long, windows long")
+             .groupBy("anchor", "content").agg(F.sum("windows").alias("windows")))
+    rows = (found.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum("windows").alias("windows"))
+            .where(F.col("segments") >= COMMON_SEGMENTS).select("anchor", "windows").toArrow())
+    return np.sort(rows.column("anchor").to_numpy()), int(rows.column("windows").to_numpy().sum() / min(share, 1))
 
 
 def _first_of_each(table: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -114,11 +119,27 @@ def _first_of_each(table: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray],
     return {name: values[once] for name, values in table.items()}, new[once]
 
 
+def _joined(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Segments that follow one another in a text, as one.  They meet no others, so their place stands for their anchor."""
+    order = np.lexsort([table[c] for c in ("start", "version", "id")])
+    table = {name: values[order] for name, values in table.items()}
+    follows = table["start"][1:] == table["start"][:-1] + table["windows"][:-1]
+    for name in ("id", "version"):
+        follows &= table[name][1:] == table[name][:-1]
+    first = np.flatnonzero(np.append(True, ~follows)[:len(order)])
+    joined = {name: values[first] for name, values in table.items()}
+    if len(first):
+        joined["windows"] = np.add.reduceat(table["windows"], first)
+    place = mixed(joined["id"].view(np.uint64) + joined["version"].view(np.uint64)) + joined["start"].view(np.uint64)
+    return joined | {"anchor": mixed(place).view(np.int64)}
+
+
 def _anchored(docs: DataFrame, groups: int, length: int, common: np.ndarray) -> DataFrame:
     """Segments in lists, one row for each group that their anchors belong to.
 
-    Copies within a block of texts are told apart at once (``repeated``), so a
-    very common passage sends one segment from each block.
+    Copies within a block of texts are told apart at once (``repeated``) and
+    joined, so a very common passage sends its segments once from each block,
+    and one more for each copy.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +150,9 @@ def _anchored(docs: DataFrame, groups: int, length: int, common: np.ndarray) ->
                     text, start, windows, anchor, content = segments(part, bounds, length, common)
                     found, new = _first_of_each({"anchor": anchor, "content": content, "id": ids[text], "version": versions[text],
                                                  "start": start + place, "windows": windows})
+                    again = _joined({name: values[~new] for name, values in found.items()})
+                    found = {name: np.append(values[new], again[name]) for name, values in found.items()}
+                    new = np.arange(len(found["id"])) < new.sum()
                     group = (found["anchor"].view(np.uint64) % np.uint64(groups)).astype(np.int64)
                     order = np.lexsort((new, group))
                     group, repeated = group[order], ~new[order]
@@ -255,8 +279,9 @@ def without_repeated_text(documents: DataFrame, id_column: str = "doc_id", text_
                             F.col(text_column).alias("text"))
     told = docs.where("id is not null and octet_length(text) >= " + str(length))
     size = told.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    common = _common_anchors(told, SAMPLE_BYTES / max(size, 1), length)
-    judged = stored(_anchored(told, size // GROUP_BYTES + 1, length, common).groupBy("group").applyInArrow(
+    common, windows = _common_anchors(told, SAMPLE_BYTES / max(size, 1), length)
+    groups = max(size // GROUP_BYTES, windows // GROUP_WINDOWS) + 1
+    judged = stored(_anchored(told, groups, length, common).groupBy("group").applyInArrow(
         _judged, "id long, version long, start long, windows long, anchor long"), "segments")
     size = judged.where("anchor is not null").agg(F.sum(F.col("windows") + length)).first()[0] or 0
     found = (_segment_texts(told, judged, length)

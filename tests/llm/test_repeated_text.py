@@ -98,6 +98,39 @@ def test_a_group_is_judged_in_little_memory():
     assert sorted(judged.filter(judged["anchor"].is_null())["id"].to_pylist()) == [i for i in range(n) if i // 2 % 2 and i % 2]
 
 
+def near_copies(spark, n=200):
+    """Texts that are alike but for one word each, as a table in one block, and their segments."""
+    words = [f"w{x}" for x in np.random.default_rng(5).integers(0, 5000, 300)]
+    texts = [" ".join(words[:i] + [f"own{i}"] + words[i + 1:]) for i in range(n)]
+    offsets = np.append(0, np.cumsum([len(t) for t in texts]))
+    found = repeated_text.segments(np.frombuffer("".join(texts).encode(), np.uint8), offsets, 100, np.zeros(0, np.int64))
+    return texts, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), found
+
+
+def test_copies_within_a_block_travel_as_whole_passages(spark):
+    texts, table, (*_, anchor, _) = near_copies(spark)
+    docs = table.selectExpr("doc_id id", "xxhash64(text) version", "text")
+    sent = repeated_text._anchored(docs, 1, 100, np.unique(anchor)).selectExpr("repeated", "explode(windows) windows").groupBy("repeated").agg(
+        {"*": "count", "windows": "sum"}).toPandas().set_index("repeated")
+    different = {t[i:i + 100] for t in texts for i in range(len(t) - 99)}
+    assert sent["count(1)"][False] == len(different)
+    assert sent["count(1)"][True] <= 2 * len(texts)
+    assert sent["sum(windows)"].sum() == sum(len(t) - 99 for t in texts)
+
+
+def test_windows_of_common_anchors_take_groups_of_their_own(spark, monkeypatch):
+    texts, table, (_, _, count, anchor, content) = near_copies(spark, 60)
+    different = np.unique(np.stack([anchor, content]), axis=1)[0]
+    anchors, segments = np.unique(different, return_counts=True)
+    windows = count[np.isin(anchor, anchors[segments >= repeated_text.COMMON_SEGMENTS])].sum()
+    dealt, anchored = [], repeated_text._anchored
+    monkeypatch.setattr(repeated_text, "GROUP_WINDOWS", 100)
+    monkeypatch.setattr(repeated_text, "_anchored", lambda docs, groups, *rest: dealt.append(groups) or anchored(docs, groups, *rest))
+    got = {r[0]: (*r[1:4], bytes(r[4])) for r in without_repeated_text(table).collect()}
+    assert [got[i] for i in range(len(texts))] == plain([t.encode() for t in texts], 100)
+    assert dealt == [windows // 100 + 1] and windows > 500
+
+
 def test_an_index_takes_a_bounded_part_of_a_tasks_memory():
     text = np.random.default_rng(4).integers(97, 123, repeated_text.INDEX_BYTES).astype(np.uint8)
     ends = np.arange(256, len(text) + 1, 256)
